@@ -1,0 +1,63 @@
+"""DuckDB statements that state what the core jobs return, used to test them.
+
+``CLEAN_RESULTS_CTE`` restates the cleaning rules of ``urna.plans.results``
+in SQL over a ``poll_results`` view; the query constants below build on it.
+"""
+
+# Cleaning of raw results: election ids, parsed ids, padded codes, vote types.
+CLEAN_RESULTS_CTE = r"""
+el AS (
+  SELECT anio, et, rt, pt,
+         CAST(row_number() OVER (ORDER BY anio, et, rt, pt) - 1 AS INTEGER) AS eleccion_id
+  FROM (SELECT DISTINCT anio, upper(trim(eleccion_tipo)) et, upper(trim(recuento_tipo)) rt,
+               upper(trim(padron_tipo)) pt FROM poll_results)
+),
+staged AS (
+  SELECT el.eleccion_id,
+    CASE WHEN regexp_full_match(trim(distrito_id), '[0-9]+(\.0)?')
+         THEN CAST(regexp_extract(trim(distrito_id), '^([0-9]+)', 1) AS INTEGER) END AS distrito_id,
+    COALESCE(CASE WHEN regexp_full_match(trim(seccionprovincial_id), '[0-9]+(\.0)?')
+         THEN CAST(regexp_extract(trim(seccionprovincial_id), '^([0-9]+)', 1) AS INTEGER) END, 0)
+         AS seccionprovincial_id,
+    CASE WHEN regexp_full_match(trim(seccion_id), '[0-9]+(\.0)?')
+         THEN CAST(regexp_extract(trim(seccion_id), '^([0-9]+)', 1) AS INTEGER) END AS seccion_id,
+    CASE WHEN trim(circuito_id) = '' THEN NULL
+         WHEN length(trim(circuito_id)) >= 6 THEN trim(circuito_id)
+         ELSE lpad(trim(circuito_id), 6, '0') END AS circuito_id,
+    CASE WHEN regexp_full_match(trim(mesa_id), '[0-9]+(\.0)?')
+         THEN CAST(regexp_extract(trim(mesa_id), '^([0-9]+)', 1) AS BIGINT) END AS mesa_id,
+    CASE WHEN regexp_full_match(trim(cargo_id), '[0-9]+(\.0)?')
+         THEN CAST(regexp_extract(trim(cargo_id), '^([0-9]+)', 1) AS INTEGER) END AS cargo_id,
+    CASE WHEN agrupacion_id IS NULL THEN '000000'
+         WHEN regexp_full_match(trim(agrupacion_id), '[0-9]+(\.[0-9]*)?') THEN
+           CASE WHEN length(CAST(CAST(regexp_extract(trim(agrupacion_id), '^([0-9]+)', 1) AS HUGEINT) AS VARCHAR)) >= 6
+                THEN CAST(CAST(regexp_extract(trim(agrupacion_id), '^([0-9]+)', 1) AS HUGEINT) AS VARCHAR)
+                ELSE lpad(CAST(CAST(regexp_extract(trim(agrupacion_id), '^([0-9]+)', 1) AS HUGEINT) AS VARCHAR), 6, '0') END
+         ELSE trim(agrupacion_id) END AS agrupacion_id,
+    CASE WHEN trim(lista_numero) = '' THEN NULL ELSE trim(lista_numero) END AS lista_numero,
+    CASE WHEN upper(trim(votos_tipo)) = 'EN BLANCO' THEN 'BLANCO' ELSE upper(trim(votos_tipo)) END AS votos_tipo,
+    COALESCE(votos_cantidad, 0) AS votos_cantidad,
+    recibido_en, mesa_electores, mesa_tipo, agrupacion_nombre
+  FROM poll_results r JOIN el ON r.anio = el.anio AND upper(trim(r.eleccion_tipo)) = el.et
+    AND upper(trim(r.recuento_tipo)) = el.rt AND upper(trim(r.padron_tipo)) = el.pt
+),
+valid AS (
+  SELECT * FROM staged
+  WHERE distrito_id IS NOT NULL AND seccion_id IS NOT NULL AND circuito_id IS NOT NULL
+    AND mesa_id IS NOT NULL AND cargo_id IS NOT NULL
+    AND votos_tipo IN ('POSITIVO', 'BLANCO', 'NULO', 'IMPUGNADO', 'RECURRIDO')
+),
+fact AS (
+  SELECT eleccion_id, distrito_id, seccionprovincial_id, seccion_id, circuito_id, mesa_id, cargo_id,
+         agrupacion_id, lista_numero, votos_tipo, votos_cantidad
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY eleccion_id, distrito_id, seccion_id, circuito_id, mesa_id, cargo_id,
+                       agrupacion_id, lista_numero, votos_tipo
+          ORDER BY recibido_en DESC, votos_cantidad DESC, seccionprovincial_id DESC) AS rn
+        FROM valid)
+  WHERE rn = 1
+)
+"""
+
+# The cleaned vote fact, one row per fact key.
+VOTE_FACT_SQL = "WITH " + CLEAN_RESULTS_CTE + " SELECT * FROM fact"
