@@ -18,7 +18,7 @@ from urna.functions.codes import NO_PARTY, normalize_party_id, strip
 from urna.functions.numbers import round_half_even, si_label
 from urna.operators.joins import lookup_join
 from urna.operators.rollups import rollup_levels
-from urna.plans.results import Results, party_names, positive_only
+from urna.plans.results import CLEAN_RESULTS_CTE, Results, party_names, positive_only
 
 NO_POSITIVE = "NO POSITIVOS"
 UNLABELLED = "OTROS"
@@ -267,3 +267,70 @@ def top_lists(spark: SparkSession, root: str, election: Sequence = DEFAULT_LIST_
     return top.select(
         "agrupacion_id", "lista_numero", "votos", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")
     )
+
+
+# Party names and blocs per election, province and party id, as common table expressions.
+BLOC_CLASSES_CTE = CLEAN_RESULTS_CTE + r""",
+seen AS (SELECT DISTINCT eleccion_id, distrito_id, agrupacion_id FROM staged WHERE distrito_id IS NOT NULL),
+name_counts AS (SELECT eleccion_id, distrito_id, agrupacion_id, trim(agrupacion_nombre) AS nm, count(*) AS c
+                FROM staged WHERE distrito_id IS NOT NULL AND agrupacion_nombre IS NOT NULL GROUP BY ALL),
+names AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY eleccion_id, distrito_id, agrupacion_id
+            ORDER BY c DESC, nm) AS rn FROM name_counts) WHERE rn = 1),
+cls AS (SELECT s.eleccion_id, s.distrito_id, s.agrupacion_id, n.nm AS agrupacion_nombre,
+          CASE WHEN s.agrupacion_id = '000000' THEN 'NO POSITIVOS'
+               WHEN l.fuerza IS NULL OR trim(l.fuerza) = '' THEN 'OTROS' ELSE l.fuerza END AS fuerza
+        FROM seen s LEFT JOIN names n USING (eleccion_id, distrito_id, agrupacion_id)
+        LEFT JOIN bloc_labels l ON l.agrupacion_nombre = n.nm),
+fact_blocs AS (SELECT f.*, CASE WHEN f.votos_tipo <> 'POSITIVO' THEN 'NO POSITIVOS' ELSE c.fuerza END AS fuerza
+               FROM fact f LEFT JOIN cls c USING (eleccion_id, distrito_id, agrupacion_id))
+"""
+
+# Bloc of each party per election and province.
+BLOC_CLASSIFICATION_SQL = "WITH " + BLOC_CLASSES_CTE + " SELECT * FROM cls"
+
+# Bloc share per province and contest, blank and void votes in the denominator.
+BLOC_VOTE_SHARE_SQL = "WITH " + BLOC_CLASSES_CTE + r""",
+p AS (SELECT eleccion_id, cargo_id, distrito_id, fuerza, CAST(sum(votos_cantidad) AS BIGINT) AS votos
+      FROM fact_blocs GROUP BY ALL)
+SELECT *, votos / NULLIF(sum(votos) OVER (PARTITION BY eleccion_id, cargo_id, distrito_id), 0) AS share FROM p
+"""
+
+# Bloc votes per contest at national, province, section and circuit level.
+BLOC_TOTALS_SQL = "WITH " + BLOC_CLASSES_CTE + r"""
+SELECT CASE WHEN grouping(distrito_id) = 1 THEN 'national' WHEN grouping(seccion_id) = 1 THEN 'province'
+            WHEN grouping(circuito_id) = 1 THEN 'section' ELSE 'circuit' END AS level,
+       eleccion_id, cargo_id, distrito_id, seccion_id, circuito_id, fuerza,
+       CAST(sum(votos_cantidad) AS BIGINT) AS votos
+FROM fact_blocs
+GROUP BY GROUPING SETS ((eleccion_id, cargo_id, fuerza), (eleccion_id, cargo_id, distrito_id, fuerza),
+  (eleccion_id, cargo_id, distrito_id, seccion_id, fuerza),
+  (eleccion_id, cargo_id, distrito_id, seccion_id, circuito_id, fuerza))
+"""
+
+# Votes per contest and party, plus the contest total.
+PARTY_TOTALS_SQL = "WITH " + CLEAN_RESULTS_CTE + r"""
+SELECT 'party' AS level, eleccion_id, cargo_id, agrupacion_id, CAST(sum(votos_cantidad) AS BIGINT) AS votos
+FROM fact GROUP BY ALL
+UNION ALL
+SELECT 'contest', eleccion_id, cargo_id, NULL, CAST(sum(votos_cantidad) AS BIGINT) FROM fact GROUP BY ALL
+"""
+
+# Normalised code of every distinct raw party id.
+PARTY_CODE_NORMALIZATION_SQL = r"""
+SELECT agrupacion_id AS raw_id,
+  CASE WHEN agrupacion_id IS NULL THEN '000000'
+       WHEN regexp_full_match(trim(agrupacion_id), '[0-9]+(\.[0-9]*)?') THEN
+         lpad(CAST(CAST(regexp_extract(trim(agrupacion_id), '^([0-9]+)', 1) AS HUGEINT) AS VARCHAR),
+              greatest(6, length(CAST(CAST(regexp_extract(trim(agrupacion_id), '^([0-9]+)', 1) AS HUGEINT) AS VARCHAR))), '0')
+       ELSE trim(agrupacion_id) END AS agrupacion_id,
+  count(*) AS filas
+FROM poll_results GROUP BY agrupacion_id
+"""
+
+# Contests whose positive votes exceed 15,900,000.
+MAIN_CONTESTS_SQL = "WITH " + CLEAN_RESULTS_CTE + r"""
+SELECT eleccion_id, cargo_id,
+       CAST(sum(CASE WHEN votos_tipo = 'POSITIVO' THEN votos_cantidad ELSE 0 END) AS BIGINT) AS positivos,
+       CAST(sum(votos_cantidad) AS BIGINT) AS votos
+FROM fact GROUP BY ALL HAVING sum(CASE WHEN votos_tipo = 'POSITIVO' THEN votos_cantidad ELSE 0 END) > 15900000
+"""

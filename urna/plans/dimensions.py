@@ -17,7 +17,7 @@ from urna.functions.codes import strip
 from urna.functions.names import normalize_name
 from urna.operators.aggregates import most_frequent
 from urna.operators.joins import join_null_safe, lookup_join
-from urna.plans.results import ELECTION_COLS, FACT_COLUMNS, FACT_KEY, TABLE_KEY, Results, party_names
+from urna.plans.results import CLEAN_RESULTS_CTE, FACT_COLUMNS, FACT_KEY, TABLE_KEY, Results, party_names
 from urna.session import output_path
 from urna.sources.sinks import write_parquet
 
@@ -223,3 +223,27 @@ def decompose_results(spark: SparkSession, root: str, out: str | None = None) ->
         ).first()
         rows.append((name, int(agg["filas"]), int(agg["filas"]) == int(agg["k"])))
     return spark.createDataFrame(rows, "tabla string, filas bigint, keys_unique boolean")
+
+
+# Election table with dense ids and map tags.
+ELECTION_DIMENSION_SQL = "WITH " + CLEAN_RESULTS_CTE + r"""
+SELECT eleccion_id, anio, et AS eleccion_tipo, rt AS recuento_tipo, pt AS padron_tipo,
+  (CASE et WHEN 'PASO' THEN 'PASO' WHEN 'GENERAL' THEN 'GRAL' WHEN 'BALLOTAGE' THEN 'BLTG' END)
+  || lpad(CAST(anio % 100 AS VARCHAR), 2, '0')
+  || (CASE pt WHEN 'NORMAL' THEN 'n' WHEN 'COMANDO' THEN 'c' END) AS eleccion_tag
+FROM el
+"""
+
+# Roster: largest electors per election and table, most frequent table type (ties: smallest).
+TABLE_ROSTER_SQL = "WITH " + CLEAN_RESULTS_CTE + r""",
+t AS (SELECT eleccion_id, distrito_id, seccion_id, circuito_id, mesa_id, upper(trim(mesa_tipo)) AS mt,
+             count(*) AS n, max(mesa_electores) AS e
+      FROM staged WHERE distrito_id IS NOT NULL AND seccion_id IS NOT NULL AND circuito_id IS NOT NULL
+        AND mesa_id IS NOT NULL
+      GROUP BY ALL),
+r AS (SELECT eleccion_id, distrito_id, seccion_id, circuito_id, mesa_id, max(e) AS mesa_electores
+      FROM t GROUP BY ALL),
+m AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY eleccion_id, distrito_id, seccion_id,
+        circuito_id, mesa_id ORDER BY n DESC, mt) AS rn FROM t WHERE mt IS NOT NULL) WHERE rn = 1)
+SELECT r.*, m.mt AS mesa_tipo FROM r LEFT JOIN m USING (eleccion_id, distrito_id, seccion_id, circuito_id, mesa_id)
+"""

@@ -19,7 +19,7 @@ from urna.operators.aggregates import describe_by_group, histogram
 from urna.operators.joins import is_small
 from urna.operators.rollups import rollup_levels
 from urna.plans.blocs import main_contest_rows
-from urna.plans.results import TABLE_KEY, Results
+from urna.plans.results import CLEAN_RESULTS_CTE, TABLE_KEY, Results
 from urna.session import output_path
 from urna.sources.sinks import materialize_if_absent
 
@@ -296,3 +296,75 @@ def presence_matrix(spark: SparkSession, root: str) -> DataFrame:
     return per.select(
         "distrito_id", "seccion_id", "circuito_id", grid.alias("presence"), F.size("ids").cast("int").alias("n_elections")
     )
+
+
+# Roster and circuit electorate as common table expressions.
+ROSTER_CTE = CLEAN_RESULTS_CTE + r""",
+roster AS (SELECT eleccion_id, distrito_id, seccion_id, circuito_id, mesa_id, max(mesa_electores) AS mesa_electores
+           FROM staged WHERE distrito_id IS NOT NULL AND seccion_id IS NOT NULL AND circuito_id IS NOT NULL
+             AND mesa_id IS NOT NULL GROUP BY ALL),
+circ AS (SELECT eleccion_id, distrito_id, seccion_id, circuito_id,
+                CAST(sum(mesa_electores) AS BIGINT) AS electores, count(*) AS mesas FROM roster GROUP BY ALL)
+"""
+
+# Electors and tables per election at circuit, section and national level.
+ELECTORATE_TOTALS_SQL = "WITH " + ROSTER_CTE + r"""
+SELECT CASE WHEN grouping(distrito_id) = 1 THEN 'national' WHEN grouping(circuito_id) = 1 THEN 'section'
+            ELSE 'circuit' END AS level,
+       eleccion_id, distrito_id, seccion_id, circuito_id,
+       CAST(sum(mesa_electores) AS BIGINT) AS electores, count(*) AS mesas
+FROM roster
+GROUP BY GROUPING SETS ((eleccion_id), (eleccion_id, distrito_id, seccion_id),
+                        (eleccion_id, distrito_id, seccion_id, circuito_id))
+"""
+
+# Votes per contest and vote type at circuit, section and national level.
+VOTES_BY_TYPE_SQL = "WITH " + CLEAN_RESULTS_CTE + r"""
+SELECT CASE WHEN grouping(distrito_id) = 1 THEN 'national' WHEN grouping(circuito_id) = 1 THEN 'section'
+            ELSE 'circuit' END AS level,
+       eleccion_id, cargo_id, distrito_id, seccion_id, circuito_id, votos_tipo,
+       CAST(sum(votos_cantidad) AS BIGINT) AS votos
+FROM fact
+GROUP BY GROUPING SETS ((eleccion_id, cargo_id, votos_tipo), (eleccion_id, cargo_id, distrito_id, seccion_id, votos_tipo),
+                        (eleccion_id, cargo_id, distrito_id, seccion_id, circuito_id, votos_tipo))
+"""
+
+# One vote column per vote type per contest and circuit.
+VOTE_TYPE_PIVOT_SQL = "WITH " + CLEAN_RESULTS_CTE + r"""
+SELECT eleccion_id, cargo_id, distrito_id, seccion_id, circuito_id,
+  CAST(sum(votos_cantidad) FILTER (WHERE votos_tipo = 'POSITIVO') AS BIGINT) AS POSITIVO,
+  CAST(sum(votos_cantidad) FILTER (WHERE votos_tipo = 'BLANCO') AS BIGINT) AS BLANCO,
+  CAST(sum(votos_cantidad) FILTER (WHERE votos_tipo = 'NULO') AS BIGINT) AS NULO,
+  CAST(sum(votos_cantidad) FILTER (WHERE votos_tipo = 'IMPUGNADO') AS BIGINT) AS IMPUGNADO,
+  CAST(sum(votos_cantidad) FILTER (WHERE votos_tipo = 'RECURRIDO') AS BIGINT) AS RECURRIDO
+FROM fact GROUP BY ALL
+"""
+
+# Positive votes over circuit electors per contest.
+TURNOUT_SQL = "WITH " + ROSTER_CTE + r""",
+pos AS (SELECT eleccion_id, cargo_id, distrito_id, seccion_id, circuito_id,
+               CAST(sum(CASE WHEN votos_tipo = 'POSITIVO' THEN votos_cantidad ELSE 0 END) AS BIGINT) AS positivos
+        FROM fact GROUP BY ALL)
+SELECT p.*, c.electores, p.positivos / NULLIF(c.electores, 0) AS turnout
+FROM pos p LEFT JOIN circ c USING (eleccion_id, distrito_id, seccion_id, circuito_id)
+"""
+
+# Summary of electors per polling table for each election.
+DESCRIBE_ELECTORS_SQL = "WITH " + ROSTER_CTE + r"""
+SELECT eleccion_id, count(mesa_electores) AS count, avg(mesa_electores) AS mean, stddev_samp(mesa_electores) AS std,
+       min(mesa_electores) AS min, quantile_cont(mesa_electores, 0.25) AS p25,
+       quantile_cont(mesa_electores, 0.5) AS p50, quantile_cont(mesa_electores, 0.75) AS p75,
+       max(mesa_electores) AS max
+FROM roster WHERE mesa_electores IS NOT NULL GROUP BY ALL
+"""
+
+# Circuits by electorate with rank and cumulative share per election.
+CONCENTRATION_CURVE_SQL = "WITH " + ROSTER_CTE + r""",
+c0 AS (SELECT eleccion_id, distrito_id, seccion_id, circuito_id, COALESCE(electores, 0) AS electores FROM circ)
+SELECT eleccion_id, distrito_id, seccion_id, circuito_id, electores,
+  row_number() OVER w - 1 AS rank,
+  sum(electores) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    / NULLIF(sum(electores) OVER (PARTITION BY eleccion_id), 0) AS cum_share
+FROM c0
+WINDOW w AS (PARTITION BY eleccion_id ORDER BY electores DESC, distrito_id, seccion_id, circuito_id)
+"""

@@ -35,12 +35,14 @@ def build_session(master: str | None = None, app: str = "urna", conf: dict | Non
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, set on the context if it was unset."""
     sc = spark.sparkContext
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        return conf.rstrip("/")
     d = sc.getCheckpointDir()
     if d:
-        return d.rstrip("/")
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_urna_checkpoints"
+        # Spark adds one folder per application under the folder it was given.
+        return d.rstrip("/").rsplit("/", 1)[0]
+    conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_urna_checkpoints"
     sc.setCheckpointDir(conf)
     return conf.rstrip("/")
 

@@ -16,8 +16,23 @@ GEOMETRY = T.StructType(
 )
 
 
+_TYPES = {
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "string": T.StringType(),
+    "timestamp": T.TimestampType(),
+    "boolean": T.BooleanType(),
+}
+
+
 def _s(spec: str) -> T.StructType:
-    return T._parse_datatype_string(spec)
+    """A flat schema from ``"name type, name type"`` text."""
+    fields = []
+    for item in spec.split(","):
+        name, typ = item.split()
+        fields.append(T.StructField(name, _TYPES[typ]))
+    return T.StructType(fields)
 
 
 SCHEMAS: dict[str, T.StructType] = {
