@@ -321,7 +321,7 @@ SELECT agrupacion_id AS raw_id,
   CASE WHEN agrupacion_id IS NULL THEN '000000'
        WHEN regexp_full_match(trim(agrupacion_id), '[0-9]+(\.[0-9]*)?') THEN
          lpad(CAST(CAST(regexp_extract(trim(agrupacion_id), '^([0-9]+)', 1) AS HUGEINT) AS VARCHAR),
-              greatest(6, length(CAST(CAST(regexp_extract(trim(agrupacion_id), '^([0-9]+)', 1) AS HUGEINT) AS VARCHAR))), '0')
+              CAST(greatest(6, length(CAST(CAST(regexp_extract(trim(agrupacion_id), '^([0-9]+)', 1) AS HUGEINT) AS VARCHAR))) AS INTEGER), '0')
        ELSE trim(agrupacion_id) END AS agrupacion_id,
   count(*) AS filas
 FROM poll_results GROUP BY agrupacion_id

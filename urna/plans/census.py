@@ -216,8 +216,9 @@ CENSUS_DEPARTMENT_TOTALS_SQL = r"""
 WITH t AS (SELECT lpad(CAST(r.PROV AS VARCHAR), 2, '0') || lpad(CAST(r.DPTO AS VARCHAR), 3, '0') AS in1_dpto,
                   r.NOMDPTO, c.varon, c.mujer, c.total
            FROM radios r JOIN censo_radios c ON c.radio = CAST(r.radio AS BIGINT)),
+c AS (SELECT in1_dpto, NOMDPTO, count(*) AS cnt FROM t WHERE NOMDPTO IS NOT NULL GROUP BY in1_dpto, NOMDPTO),
 n AS (SELECT in1_dpto, NOMDPTO FROM (SELECT in1_dpto, NOMDPTO, row_number() OVER (PARTITION BY in1_dpto
-        ORDER BY count(*) DESC, NOMDPTO) AS rn FROM t WHERE NOMDPTO IS NOT NULL GROUP BY ALL) WHERE rn = 1)
+        ORDER BY cnt DESC, NOMDPTO) AS rn FROM c) WHERE rn = 1)
 SELECT in1_dpto, n.NOMDPTO, CAST(sum(varon) AS BIGINT) AS varon, CAST(sum(mujer) AS BIGINT) AS mujer,
        CAST(sum(total) AS BIGINT) AS total, count(*) AS radios
 FROM t LEFT JOIN n USING (in1_dpto) GROUP BY in1_dpto, n.NOMDPTO
