@@ -223,7 +223,9 @@ def votes_with_electorate(spark: SparkSession, root: str, min_positive: int = 15
     contests = main_contest_rows(res, min_positive).select("eleccion_id", "cargo_id")
     piv = type_pivot(res).join(F.broadcast(contests), ["eleccion_id", "cargo_id"], "left_semi")
     elec = circuit_electorate(res.roster).select(*CIRCUIT, F.col("electores").alias("ELECTORES"))
-    return piv.join(elec, CIRCUIT, "left")
+    return piv.join(elec, CIRCUIT, "left").select(
+        "eleccion_id", "cargo_id", "distrito_id", "seccion_id", "circuito_id", *VOTE_TYPES, "ELECTORES"
+    )
 
 
 # Quantiles reported by the approximate decile job.
