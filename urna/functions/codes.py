@@ -18,6 +18,8 @@ NUMERIC_TEXT = r"^[0-9]+(\.[0-9]*)?$"
 VOTE_TYPES = ["POSITIVO", "BLANCO", "NULO", "IMPUGNADO", "RECURRIDO"]
 # Spellings that mean one of the vote types above.
 VOTE_TYPE_ALIASES = {"EN BLANCO": "BLANCO"}
+# White space removed around codes and names: the characters of the regular-expression class \s.
+WHITESPACE = " \t\n\x0b\f\r"
 # The party code given to rows without a party (blank, void, contested votes).
 NO_PARTY = "000000"
 
@@ -28,13 +30,13 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove all leading and trailing white space (tabs and newlines too)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def parse_int(c: Column | str, dtype: str = "int") -> Column:
-    """Integer value of id text such as ``02`` or ``2.0``; null when it is not one."""
+    """Integer value of id text such as ``02`` or ``2.0``; null when it is not one or overflows."""
     t = strip(c)
-    return F.when(t.rlike(INT_TEXT), F.regexp_extract(t, r"^([0-9]+)", 1).cast(dtype))
+    return F.when(t.rlike(INT_TEXT), F.substring_index(t, ".", 1).try_cast(dtype))
 
 
 def pad_code(c: Column | str, width: int) -> Column:
@@ -65,7 +67,9 @@ def normalize_party_id(c: Column | str, width: int = 6) -> Column:
     ``12D`` is trimmed and kept.
     """
     t = strip(c)
-    whole = F.regexp_extract(t, r"^([0-9]+)", 1).cast("decimal(38,0)").cast("string")
+    digits = F.substring_index(t, ".", 1)
+    # Integer part without leading zeros ("000" gives "0"), for any number of digits.
+    whole = F.coalesce(F.nullif(F.ltrim(digits, F.lit("0")), F.lit("")), F.lit("0"))
     return (
         F.when(_col(c).isNull(), F.lit(NO_PARTY))
         .when(t.rlike(NUMERIC_TEXT), pad_code(whole, width))

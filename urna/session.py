@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Small delivered files still split into row-group sized tasks instead of one task per file.
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
 }
 
 
