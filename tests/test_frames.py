@@ -119,3 +119,26 @@ def test_read_value_map(spark, tmp_path):
     p.write_text(json.dumps({"EN BLANCO": "BLANCO", "nulo": "NULO"}, indent=2))
     got = {r["key"]: r["value"] for r in read_value_map(spark, str(p)).collect()}
     assert got == {"EN BLANCO": "BLANCO", "nulo": "NULO"}
+
+
+def test_pivot_measures_transpose_top_keys_and_empty_columns(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a", 2.0, 4.0), (1, "a", 4.0, 6.0), (1, "b", 1.0, 1.0)], "i int, k string, x double, y double")
+    pm = frames.pivot_measures(df, ["i"], "k", ["x", "y"]).first().asDict()
+    assert pm["a_x"] == 3.0 and pm["a_y"] == 5.0 and pm["b_x"] == 1.0
+    summary = spark.createDataFrame([("PR", 10, 2), ("DN", 7, 1)], "tag string, votos long, listas long")
+    t = {r["column"]: r.asDict() for r in frames.transpose_summary(summary, "tag").collect()}
+    assert t["votos"]["PR"] == 10.0 and t["listas"]["DN"] == 1.0
+    lists = spark.createDataFrame([("p", 5), ("q", 9), ("p", 5), ("r", 9), ("s", 1)], "k string, v long")
+    assert [tuple(r) for r in frames.top_keys(lists, ["k"], "v", 3).collect()] == [("p", 10, 1), ("q", 9, 2), ("r", 9, 3)]
+    wide = spark.createDataFrame([(1, None, "x"), (2, None, None)], "a int, b string, c string")
+    assert frames.drop_empty_columns(wide).columns == ["a", "c"]
+
+
+def test_read_table_csv_latin1_subset(spark, tmp_path):
+    # Made-up Latin-1 file with an accented name.
+    p = tmp_path / "t.csv"
+    p.write_bytes("id,nombre,extra\n1,Córdoba,z\n".encode("latin-1"))
+    from urna.sources.csv import read_table_csv
+
+    rows = read_table_csv(spark, str(p), "id int, nombre string, extra string", ["id", "nombre"], encoding="ISO-8859-1").collect()
+    assert [tuple(r) for r in rows] == [(1, "Córdoba")]

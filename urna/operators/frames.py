@@ -241,3 +241,37 @@ def reaggregate_by_crosswalk(
     j = df.join(crosswalk.select(*source, target), list(source), "left")
     j = j.withColumn(target, F.coalesce(F.col(target), F.lit(fallback)))
     return j.groupBy(*group, target).agg(F.sum(value).alias(value))
+
+
+def pivot_measures(
+    df: DataFrame, index: Sequence[str], column: str, measures: Sequence[str], values: Sequence | None = None, agg: str = "avg"
+) -> DataFrame:
+    """Pivot several measures at once, one column per value and measure (``<value>_<measure>``); mean by default."""
+    fn = getattr(F, agg)
+    return df.groupBy(*index).pivot(column, _pivot_values(df, column, values)).agg(*[fn(m).alias(m) for m in measures])
+
+
+def transpose_summary(df: DataFrame, index: str, name: str = "column") -> DataFrame:
+    """Swap the axes of a small aggregated table: its rows become columns named by ``index``."""
+    cols = [c for c in df.columns if c != index]
+    longf = df.select(F.col(index).cast("string").alias(index), *[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
+        index, cols, name, "_value"
+    )
+    return longf.groupBy(name).pivot(index, _pivot_values(longf, index, None)).agg(F.first("_value"))
+
+
+def top_keys(df: DataFrame, keys: Sequence[str], value: str, n: int) -> DataFrame:
+    """The ``n`` keys with the largest total of ``value`` (ties: smaller keys), with a 1-based ``rank``.
+
+    Totals are a partial aggregation; ``orderBy().limit(n)`` keeps only ``n`` rows per task.
+    """
+    totals = df.groupBy(*keys).agg(F.sum(value).alias(value))
+    top = totals.orderBy(F.col(value).desc_nulls_last(), *[F.col(k).asc() for k in keys]).limit(n)
+    w = Window.orderBy(F.col(value).desc_nulls_last(), *[F.col(k).asc() for k in keys])
+    return top.withColumn("rank", F.row_number().over(w))
+
+
+def drop_empty_columns(df: DataFrame) -> DataFrame:
+    """Drop columns that are null on every row, found with one aggregation row of counts."""
+    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in df.columns]).first()
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if counts[c] > 0])

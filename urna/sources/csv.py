@@ -80,3 +80,22 @@ def read_value_map(spark: SparkSession, path: str, key: str = "key", value: str
     text = spark.read.text(path, wholetext=True)
     m = F.from_json(F.col("value"), T.MapType(T.StringType(), T.StringType()))
     return text.select(F.explode(m).alias(key, value))
+
+
+def read_table_csv(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: T.StructType | str,
+    columns: Sequence[str] | None = None,
+    encoding: str = "UTF-8",
+    sep: str = ",",
+) -> DataFrame:
+    """Typed scan of CSV files with a header (a file, list or glob), optionally Latin-1, with a column subset."""
+    df = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("encoding", encoding)
+        .option("sep", sep)
+        .csv([paths] if isinstance(paths, str) else list(paths))
+    )
+    return df.select(*columns) if columns else df
