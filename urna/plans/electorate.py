@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from urna.functions.codes import VOTE_TYPES
 from urna.functions.numbers import round_half_even
 from urna.operators.aggregates import describe_by_group, histogram
-from urna.operators.joins import is_small
+from urna.operators.joins import broadcast_if_small, is_small
 from urna.operators.rollups import rollup_levels
 from urna.plans.blocs import main_contest_rows
 from urna.plans.results import CLEAN_RESULTS_CTE, TABLE_KEY, Results
@@ -221,7 +221,7 @@ def votes_with_electorate(spark: SparkSession, root: str, min_positive: int = 15
     """Vote-type columns of main contests per circuit, beside the circuit electorate."""
     res = Results(spark, root)
     contests = main_contest_rows(res, min_positive).select("eleccion_id", "cargo_id")
-    piv = type_pivot(res).join(F.broadcast(contests), ["eleccion_id", "cargo_id"], "left_semi")
+    piv = type_pivot(res).join(broadcast_if_small(contests), ["eleccion_id", "cargo_id"], "left_semi")
     elec = circuit_electorate(res.roster).select(*CIRCUIT, F.col("electores").alias("ELECTORES"))
     return piv.join(elec, CIRCUIT, "left").select(
         "eleccion_id", "cargo_id", "distrito_id", "seccion_id", "circuito_id", *VOTE_TYPES, "ELECTORES"
