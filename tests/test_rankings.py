@@ -53,3 +53,39 @@ def test_top_parties_cumulative_by_brute_force(spark, tmp_path):
     assert set(got) == set(want)
     for k, (v, rk, pct) in want.items():
         assert got[k][0] == v and got[k][1] == rk and abs(got[k][2] - pct) < 1e-9
+
+
+def _rankings_by_brute_force(fact_rows):
+    votes = {}
+    for r in fact_rows:
+        if r["votos_tipo"] == "POSITIVO" and r["votos_cantidad"] is not None:
+            k = (r["eleccion_id"], r["cargo_id"], r["distrito_id"], r["agrupacion_id"])
+            votes[k] = votes.get(k, 0) + r["votos_cantidad"]
+    rank = {}
+    for k, v in votes.items():
+        rivals = [w for j, w in votes.items() if j[:3] == k[:3]]
+        rank[k] = 1 + sum(w > v for w in rivals)
+    held = {k[:3] for k in votes}
+    out = set()
+    for (e, c, d, p), v in votes.items():
+        earlier = [x for (x, cc, dd) in held if cc == c and dd == d and x < e]
+        pe = max(earlier) if earlier else None
+        pr = rank.get((pe, c, d, p)) if pe is not None else None
+        out.add((e, c, d, p, v, rank[(e, c, d, p)], pe, pr, None if pr is None else pr - rank[(e, c, d, p)]))
+    return out
+
+
+def test_party_rankings_by_brute_force(spark):
+    from urna.plans.results import Results
+
+    for sf in ("odd", "sf0.001"):
+        root = data_dir(sf)
+        fact = Results(spark, root).fact.select(
+            "eleccion_id", "cargo_id", "distrito_id", "agrupacion_id", "votos_tipo", "votos_cantidad"
+        )
+        expected = _rankings_by_brute_force(fact.collect())
+        got = blocs.party_rankings(spark, root)
+        rows = [tuple(r) for r in got.collect()]
+        assert len(rows) == len(set(rows))
+        assert set(rows) == expected
+        assert any(r[-1] is not None for r in rows)

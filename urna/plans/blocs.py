@@ -246,6 +246,34 @@ def top_parties_cumulative(spark: SparkSession, root: str, k: int = 3) -> DataFr
     )
 
 
+def party_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """Each party's rank by positive votes per election, office and province, and its change of rank.
+
+    ``prev_eleccion_id`` is the previous election (by ``eleccion_id``) with results for the same
+    office in the same province; ``rank_change`` is the previous rank minus the current one
+    (positive when the party moved up) and is null when the party had no votes there then.
+    Tied vote counts share a rank.  Windows run over aggregated rows, one per party and
+    election within an office and province, so their groups do not grow with the raw data.
+    """
+    res = Results(spark, root)
+    contest = ["eleccion_id", "cargo_id", "distrito_id"]
+    votes = positive_only(res.fact).groupBy(*contest, "agrupacion_id").agg(F.sum("votos_cantidad").alias("votos"))
+    ranked = votes.withColumn("rank", F.rank().over(Window.partitionBy(*contest).orderBy(F.desc("votos"))))
+    earlier = Window.partitionBy("cargo_id", "distrito_id").orderBy("eleccion_id").rangeBetween(Window.unboundedPreceding, -1)
+    ranked = ranked.withColumn("prev_eleccion_id", F.max("eleccion_id").over(earlier))
+    # The party's own previous row counts only when it is from the previous election held there.
+    own = Window.partitionBy("cargo_id", "distrito_id", "agrupacion_id").orderBy("eleccion_id")
+    prev_rank = F.when(F.lag("eleccion_id").over(own) == F.col("prev_eleccion_id"), F.lag("rank").over(own))
+    return ranked.select(
+        *contest,
+        "agrupacion_id",
+        "votos",
+        "rank",
+        "prev_eleccion_id",
+        prev_rank.alias("prev_rank"),
+    ).withColumn("rank_change", F.col("prev_rank") - F.col("rank"))
+
+
 DEFAULT_LIST_ELECTION = (2023, "PASO", "PROVISORIO", "NORMAL")
 
 
