@@ -343,6 +343,26 @@ UNION ALL
 SELECT 'contest', eleccion_id, cargo_id, NULL, CAST(sum(votos_cantidad) AS BIGINT) FROM fact GROUP BY ALL
 """
 
+# Party ranks per contest in a province, joined to the same party's rank in the previous election held there.
+PARTY_RANKINGS_SQL = "WITH " + CLEAN_RESULTS_CTE + r""",
+v AS (
+  SELECT eleccion_id, cargo_id, distrito_id, agrupacion_id, CAST(sum(votos_cantidad) AS BIGINT) AS votos
+  FROM fact WHERE votos_tipo = 'POSITIVO' GROUP BY ALL
+),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY eleccion_id, cargo_id, distrito_id ORDER BY votos DESC) AS INTEGER) AS rnk FROM v),
+h AS (SELECT DISTINCT eleccion_id, cargo_id, distrito_id FROM v),
+p AS (
+  SELECT eleccion_id, cargo_id, distrito_id,
+         lag(eleccion_id) OVER (PARTITION BY cargo_id, distrito_id ORDER BY eleccion_id) AS prev_eleccion_id
+  FROM h
+)
+SELECT r.eleccion_id, r.cargo_id, r.distrito_id, r.agrupacion_id, r.votos, r.rnk AS "rank",
+       p.prev_eleccion_id, b.rnk AS prev_rank, b.rnk - r.rnk AS rank_change
+FROM r JOIN p USING (eleccion_id, cargo_id, distrito_id)
+LEFT JOIN r b ON b.eleccion_id = p.prev_eleccion_id AND b.cargo_id = r.cargo_id
+  AND b.distrito_id = r.distrito_id AND b.agrupacion_id IS NOT DISTINCT FROM r.agrupacion_id
+"""
+
 # Normalised code of every distinct raw party id.
 PARTY_CODE_NORMALIZATION_SQL = r"""
 SELECT agrupacion_id AS raw_id,
