@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from urna.llm.store import new_folder, stored, table
 
-BUCKETS = 64
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -25,8 +24,14 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 class DigestIndex:
     """Digests seen so far and, for each, the document that stays."""
 
-    def __init__(self, spark: SparkSession, path: str, name: str, buckets: int = BUCKETS):
-        """Open the index at ``path``, or start one; ``name`` is its table's name in this session."""
+    def __init__(self, spark: SparkSession, path: str, name: str, buckets: int | None = None):
+        """Open the index at ``path``, or start one; ``name`` is its table's name in this session.
+
+        An index keeps the number of buckets that it was started with, so pass
+        the same number again.  A new one takes the session's number of shuffle
+        partitions, which is sized for the data at hand.
+        """
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.spark, self.path, self.name, self.buckets = spark, path, name, buckets
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} (keep_id BIGINT, text_sha256 STRING) USING parquet "
