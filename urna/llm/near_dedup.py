@@ -136,16 +136,26 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_align, "a bigint, b bigint")
 
 
+def _to_heads(sketched: DataFrame, depth: int) -> DataFrame:
+    """Pairs (a, b) of each document b with the smallest id a among those that agree with it in ``depth`` sketches in a row."""
+    keys = [F.xxhash64(F.lit(k), *[F.get("sketches", F.lit((k + i) % SKETCHES)) for i in range(depth)]) for k in range(SKETCHES)]
+    keyed = sketched.where(F.size("sketches") > 0).select("doc_id", F.explode(F.array(*keys)).alias("key"))
+    heads = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
+    return keyed.join(heads, "key").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id and class_id, the smallest id of its group of near duplicates.
 
     Groups are the connected components of similar pairs.  Equal word sequences are
-    one document to the search.  In each set of candidates all are first
-    aligned with the smallest id; then only candidates that are still in different groups are
-    aligned with each other, so large groups cost one alignment a member and no link
-    between groups is missed.  Documents with one to four words match equal ones only.  A
-    document without words (null, empty) or without an id is a group of its
-    own.  Rows that share an id are one document.  Other columns are not read.
+    one document to the search.  In each set of candidates all are aligned with
+    the one that has the smallest id, so a group costs one alignment a member.
+    Candidates that are then still apart meet again in the smaller sets of those that agree in
+    three and in six sketches, where a set's first document is more often like the others.
+
+    Documents with one to four words match equal ones only.  A document without
+    words (null, empty) or without an id is a group of its own.  Rows that
+    share an id are one document.  Other columns are not read.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     sketched = stored(rows.mapInArrow(_sketch, "doc_id bigint, words binary, sketches array<bigint>"), "sketches")
@@ -153,28 +163,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = known.groupBy("words").agg(F.min("doc_id").alias("a"))
     copies = known.select("words", F.col("doc_id").alias("b")).join(first, "words").where("a <> b").select("a", "b")
     distinct = known.join(first.select(F.col("a").alias("doc_id"), "words"), ["doc_id", "words"], "left_semi")
-    members = distinct.select("doc_id", F.posexplode("sketches").alias("sketch", "value"))
-    sets = members.groupBy("sketch", "value").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last")
-    members = stored(members.join(sets.drop("last"), ["sketch", "value"]), "candidates")
-    texts = stored(rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
-    to_head = members.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(_verified(to_head, texts), "similar")
-
-    groups = components(links).withColumnRenamed("id", "doc_id")
-    grouped = members.join(groups, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    by_set = grouped.groupBy("sketch", "value").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-    apart = stored(grouped.join(by_set, ["sketch", "value"], "left_semi"), "apart")
-    # The smallest id of a set has met all others already.
-    rest = apart.where("doc_id <> head").select("sketch", "value", "doc_id", "class_id")
-    classes = rest.select("sketch", "value", "class_id").distinct()
-    meeting = classes.join(classes.withColumnRenamed("class_id", "other"), ["sketch", "value"]).where("class_id < other")
-    across = (
-        meeting.join(rest.withColumnRenamed("doc_id", "x"), ["sketch", "value", "class_id"])
-        .join(rest.select("sketch", "value", F.col("class_id").alias("other"), F.col("doc_id").alias("y")), ["sketch", "value", "other"])
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
+
+    pairs = stored(_to_heads(distinct, 1), "pairs")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = stored(rows.join(involved, "doc_id", "left_semi"), "candidate-texts")
+    links = stored(_verified(pairs, texts), "similar")
+
+    groups = components(links)
+    own = lambda side: groups.select(F.col("id").alias(side), F.col("class_id").alias(f"group_{side}"))
+    closer = _to_heads(distinct, 3).union(_to_heads(distinct, 6)).distinct().join(pairs, ["a", "b"], "left_anti")
+    apart = closer.join(own("a"), "a", "left").join(own("b"), "b", "left").where(
+        F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
     )
-    more = stored(_verified(across, texts), "similar")
+    more = stored(_verified(apart.select("a", "b"), texts), "similar")
     final = components(links.union(more).union(copies)).withColumnRenamed("id", "_id")
     return sketched.join(final, sketched["doc_id"] == final["_id"], "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
