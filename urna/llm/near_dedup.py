@@ -166,7 +166,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     pairs = stored(_to_heads(distinct, 1), "pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(rows.join(involved, "doc_id", "left_semi"), "candidate-texts")
+    texts = stored(rows.join(involved.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
     links = stored(_verified(pairs, texts), "similar")
 
     groups = components(links)

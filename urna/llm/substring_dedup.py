@@ -221,7 +221,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     all its words and removes none; rows that share an id don't remove each
     other's words.  Other columns are not read.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2 + 1
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) | 1
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
     def name_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
