@@ -1,12 +1,8 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
-
-
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+from table_folder import data_dir
 
 
 @pytest.fixture(scope="session")

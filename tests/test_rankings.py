@@ -4,7 +4,7 @@ import statistics
 
 from urna.plans import blocs, dimensions, electorate, ingest
 
-from conftest import data_dir
+from table_folder import data_dir
 
 
 def test_electorate_vs_median_by_brute_force(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from urna.plans import blocs, electorate
 
-from conftest import data_dir
+from table_folder import data_dir
 
 
 def _duck(root):

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from urna.operators.joins import is_small
+from urna.operators.joins import is_small, join_null_safe
 
 # Largest number of pivot values collected from the data when none are given.
 MAX_PIVOT_VALUES = 10_000
@@ -159,7 +159,7 @@ def lump_rest(
     """
     totals = df.groupBy(*group, *key).agg(F.sum(value).alias("_t"))
     top = top_k_per_group(totals, group, "_t", n, tiebreak=list(key)).select(*group, *key, F.lit(True).alias("_top"))
-    j = df.join(top, [*group, *key], "left")
+    j = join_null_safe(df, top, [*group, *key], "left")
     return j.withColumn(name, F.when(F.col("_top"), F.col(name)).otherwise(F.lit(label))).drop("_top")
 
 

@@ -115,9 +115,11 @@ def patched_roster(res: Results, target: Sequence = DEFAULT_PATCH_TARGET, source
     t = res.election_id(*target)
     s = res.election_id(*source)
     roster = res.roster.select(*TABLE_KEY, "mesa_electores")
-    if t is None or s is None:
+    if t is None:
         return roster, t
     keep = roster.where(F.col("eleccion_id") != t)
+    if s is None:
+        return keep, t
     copy = roster.where(F.col("eleccion_id") == s).withColumn("eleccion_id", F.lit(t).cast("int"))
     return keep.unionByName(copy), t
 

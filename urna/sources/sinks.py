@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from urna.session import run_token
 
@@ -21,7 +22,8 @@ def write_table_csv(df: DataFrame, path: str) -> str:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    w = df.write.mode("overwrite")
+    """Replace the table at ``path``; partitions of an earlier table don't stay."""
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -31,8 +33,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], distinct: bool = True) -> str:
     """One folder per value of ``by`` (an election), exact duplicate rows removed."""
     out = df.distinct() if distinct else df
-    out.repartition(*by).write.mode("overwrite").partitionBy(*by).parquet(path)
-    return path
+    return write_parquet(out.hint("rebalance", *[F.col(c) for c in by]), path, by)
 
 
 def _fs(spark: SparkSession, path: str):
