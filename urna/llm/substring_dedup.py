@@ -77,13 +77,13 @@ def _round(name, text, low, high):
 def interior_names(words: np.ndarray, text: np.ndarray, starts: np.ndarray, window: int = WINDOW) -> np.ndarray:
     """For each window, the name of a symbol with its neighbours that depends on the window's words only.
 
-    Rounds go on while such symbols fit in a window, and later names replace
-    earlier ones.  Of several, the window takes the one with the smallest name.
+    There are as many rounds as leave symbols that often fit in a window, and
+    later names replace earlier ones.  Of several, the window takes the one with the smallest name.
     A window without any, as inside a long run of one word, gets a name of its own words.
     """
     chosen = hash_runs(words, window, salt=1)[starts]
     name, where, low, high = words, text, np.arange(len(words)), np.arange(1, len(words) + 1)
-    while len(name) > 2:
+    for _ in range(max(1, window // 6)):
         name, where, low, high = _round(name, where, low, high)
         if len(name) < 3:
             break
@@ -93,8 +93,9 @@ def interior_names(words: np.ndarray, text: np.ndarray, starts: np.ndarray, wind
         three, begin, end = three[fits], begin[fits], end[fits]
         if not len(three):
             break
-        at = np.searchsorted(begin, starts)
-        stop = np.searchsorted(end, starts + window, side="right")
+        # How many symbols begin before a word, and how many end by it.
+        at = np.cumsum(np.bincount(begin + 1, minlength=len(words) + 1))[starts]
+        stop = np.cumsum(np.bincount(end, minlength=len(words) + 1))[starts + window]
         best = np.full(len(starts), np.uint64(0xFFFFFFFFFFFFFFFF))
         for i in range(int((stop - at).max(initial=0))):
             some = np.flatnonzero(at + i < stop)
