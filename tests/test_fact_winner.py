@@ -1,4 +1,4 @@
-"""The latest-correction rule of the vote fact, on made-up rows, in both the packed and the struct path."""
+"""The latest-correction rule of the vote fact, on made-up rows."""
 
 import datetime
 import random
@@ -41,7 +41,7 @@ def _got(spark, rows):
     )
 
 
-def test_packed_winner_with_ties(spark):
+def test_latest_correction_wins_and_ties_go_to_the_larger_count(spark):
     rnd = random.Random(11)
     t0 = datetime.datetime(2023, 8, 13, 21, 0)
     times = [t0, t0 + datetime.timedelta(hours=3), t0 + datetime.timedelta(days=40, microseconds=1)]
@@ -52,11 +52,11 @@ def test_packed_winner_with_ties(spark):
 WIDE_TIMES = [datetime.datetime(1, 1, 2), datetime.datetime(2023, 1, 1), datetime.datetime(9999, 12, 30)]
 
 
-def test_widest_packing_of_38_digits(spark):
+def test_widest_times_with_large_counts(spark):
     rows = _rows(random.Random(12), 200, [-(2**62), 0, 2**62], WIDE_TIMES)
     assert _got(spark, rows) == _brute(rows)
 
 
-def test_ranges_beyond_38_digits_fall_back_to_struct_max(spark):
+def test_widest_times_with_the_largest_counts(spark):
     rows = _rows(random.Random(13), 200, [-(2**63) + 1, 0, 2**63 - 1], WIDE_TIMES)
     assert _got(spark, rows) == _brute(rows)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from urna.functions.codes import NO_PARTY, normalize_party_id, strip
 from urna.functions.numbers import round_half_even, si_label
-from urna.operators.joins import lookup_join
 from urna.operators.rollups import rollup_levels
 from urna.plans.results import CLEAN_RESULTS_CTE, Results, party_names, positive_only
 
@@ -35,7 +34,7 @@ BLOC_KEYS = ["eleccion_id", "cargo_id", "distrito_id", "seccion_id", "circuito_i
 def classify_blocs(parties: DataFrame, labels: DataFrame) -> DataFrame:
     """Bloc per party by exact name: ``000000`` is NO POSITIVOS; no or blank label is OTROS."""
     lab = labels.select("agrupacion_nombre", F.col("fuerza").alias("__label"))
-    j = lookup_join(parties, lab, "agrupacion_nombre", "left")
+    j = parties.join(lab, "agrupacion_nombre", "left")
     fuerza = (
         F.when(F.col("agrupacion_id") == NO_PARTY, F.lit(NO_POSITIVE))
         .when(F.col("__label").isNull() | (strip("__label") == ""), F.lit(UNLABELLED))
@@ -104,7 +103,7 @@ def office_ids(res: Results, tags: Sequence[str]) -> DataFrame:
 
 
 def major_contest_rows(res: Results, offices: Sequence[str] = ("PR", "DN"), min_votes: int = 10_000_000) -> DataFrame:
-    nat = national_blocs(res).join(F.broadcast(office_ids(res, offices)), "cargo_id", "left_semi")
+    nat = national_blocs(res).join(office_ids(res, offices), "cargo_id", "left_semi")
     return (
         nat.groupBy("eleccion_id", "cargo_id")
         .agg(F.sum("votos").alias("votos"), F.sort_array(F.collect_set("fuerza")).alias("blocs"))
@@ -277,16 +276,11 @@ def party_rankings(spark: SparkSession, root: str) -> DataFrame:
 DEFAULT_LIST_ELECTION = (2023, "PASO", "PROVISORIO", "NORMAL")
 
 
-def election_filter(res: Results, election: Sequence) -> F.Column:
-    eid = res.election_id(*election)
-    return F.col("eleccion_id") == F.lit(-1 if eid is None else eid)
-
-
 def top_lists(spark: SparkSession, root: str, election: Sequence = DEFAULT_LIST_ELECTION, n: int = 20) -> DataFrame:
     """The ``n`` lists with the largest national positive totals in one election, all offices."""
     res = Results(spark, root)
     votes = (
-        positive_only(res.fact.where(election_filter(res, election)))
+        positive_only(res.votes_of(election))
         .groupBy("agrupacion_id", "lista_numero")
         .agg(F.sum("votos_cantidad").alias("votos"))
     )

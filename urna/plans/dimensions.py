@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from urna.functions.codes import strip
 from urna.functions.names import normalize_name
 from urna.operators.aggregates import most_frequent
-from urna.operators.joins import join_null_safe, lookup_join
+from urna.operators.joins import join_null_safe
 from urna.plans.results import CLEAN_RESULTS_CTE, FACT_COLUMNS, FACT_KEY, TABLE_KEY, Results, party_names
 from urna.session import output_path
 from urna.sources.sinks import write_parquet
@@ -97,7 +97,7 @@ def offices_dim(res: Results) -> DataFrame:
     rows = res.staged.where(F.col("cargo_id").isNotNull())
     names = canonical_name(rows, ["cargo_id"], "cargo_nombre", ["eleccion_id", "cargo_id"])
     tags = res.table("cargo_tags").select("cargo_id", "cargo_tag")
-    return lookup_join(_with_all_keys(rows, ["cargo_id"], names), tags, "cargo_id", "left").select(
+    return _with_all_keys(rows, ["cargo_id"], names).join(tags, "cargo_id", "left").select(
         "cargo_id", "cargo_nombre", "cargo_tag"
     )
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from urna.functions.codes import VOTE_TYPES
 from urna.functions.numbers import round_half_even
 from urna.operators.aggregates import describe_by_group, histogram
-from urna.operators.joins import broadcast_if_small, is_small
 from urna.operators.rollups import rollup_levels
 from urna.plans.blocs import main_contest_rows
 from urna.plans.results import CLEAN_RESULTS_CTE, TABLE_KEY, Results
@@ -144,12 +143,8 @@ def votes_aligned_to_roster(
         .groupBy(*TABLE_KEY, "cargo_id")
         .agg(F.sum("votos_cantidad").alias("votos"))
     )
-    offices = votes.select("cargo_id").distinct()
-    if not is_small(offices, 10_000):
-        raise ValueError("too many offices to align")
-    ids = sorted(r[0] for r in offices.collect())
-    grid = tables.select(*TABLE_KEY, F.explode(F.array(*[F.lit(i) for i in ids] or [F.lit(None)])).alias("cargo_id"))
-    grid = grid.where(F.col("cargo_id").isNotNull())
+    # Every table with every office is what this returns.
+    grid = tables.crossJoin(votes.select("cargo_id").distinct())
     return grid.join(votes, [*TABLE_KEY, "cargo_id"], "left").select(*TABLE_KEY, "cargo_id", "votos")
 
 
@@ -223,7 +218,7 @@ def votes_with_electorate(spark: SparkSession, root: str, min_positive: int = 15
     """Vote-type columns of main contests per circuit, beside the circuit electorate."""
     res = Results(spark, root)
     contests = main_contest_rows(res, min_positive).select("eleccion_id", "cargo_id")
-    piv = type_pivot(res).join(broadcast_if_small(contests), ["eleccion_id", "cargo_id"], "left_semi")
+    piv = type_pivot(res).join(contests, ["eleccion_id", "cargo_id"], "left_semi")
     elec = circuit_electorate(res.roster).select(*CIRCUIT, F.col("electores").alias("ELECTORES"))
     return piv.join(elec, CIRCUIT, "left").select(
         "eleccion_id", "cargo_id", "distrito_id", "seccion_id", "circuito_id", *VOTE_TYPES, "ELECTORES"

@@ -12,7 +12,7 @@ corrections of the same fact key.  This module turns them into:
   larger count), exact repeats counted once;
 * ``roster``: one row per election and polling table with its electors.
 
-The fact reduction is a single hash aggregation on the full fact key whose
+The fact reduction is a single aggregation on the full fact key whose
 partial (map-side) step already collapses repeats, so a key or file holding
 a large share of the rows never lands whole on one task.
 """
@@ -20,10 +20,9 @@ a large share of the rows never lands whole on one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urna.functions.codes import (
@@ -65,8 +64,6 @@ FACT_COLUMNS = [
     "votos_tipo",
     "votos_cantidad",
 ]
-# Elections are few; above this many the numbering runs as a Spark window instead.
-MAX_COLLECTED_ELECTIONS = 10_000
 
 
 def normalized_election(df: DataFrame) -> DataFrame:
@@ -76,24 +73,17 @@ def normalized_election(df: DataFrame) -> DataFrame:
 
 def election_table(raw: DataFrame) -> DataFrame:
     """``eleccion_id`` 0, 1, ... over the distinct election tuples in ascending order."""
-    spark = raw.sparkSession
     keys = normalized_election(raw.select(*ELECTION_COLS)).distinct()
-    rows = keys.orderBy(*ELECTION_COLS).limit(MAX_COLLECTED_ELECTIONS + 1).collect()
-    if len(rows) <= MAX_COLLECTED_ELECTIONS:
-        data = [(i, *r) for i, r in enumerate(rows)]
-        return spark.createDataFrame(
-            data,
-            "eleccion_id int, anio int, eleccion_tipo string, recuento_tipo string, padron_tipo string",
-        )
-    w = Window.orderBy(*ELECTION_COLS)
-    return keys.select((F.row_number().over(w) - 1).cast("int").alias("eleccion_id"), *ELECTION_COLS)
+    order = Window.orderBy(*ELECTION_COLS)
+    return keys.select((F.row_number().over(order) - 1).cast("int").alias("eleccion_id"), *ELECTION_COLS)
 
 
 def with_election_id(df: DataFrame, elections: DataFrame) -> DataFrame:
-    """Attach ``eleccion_id`` by the normalised election tuple."""
-    small = elections.count() <= MAX_COLLECTED_ELECTIONS
-    e = F.broadcast(elections) if small else elections
-    return normalized_election(df).join(e, ELECTION_COLS, "left")
+    """Attach ``eleccion_id`` by the normalised election tuple.
+
+    ``elections`` has one row per election held, however many results arrive, so it is broadcast.
+    """
+    return normalized_election(df).join(F.broadcast(elections), ELECTION_COLS, "left")
 
 
 def stage_results(raw: DataFrame, elections: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -142,71 +132,14 @@ def stage_results(raw: DataFrame, elections: DataFrame, keep: Sequence[str] = ()
     return staged.withColumns({"key_ok": key_ok, "type_ok": is_known_vote_type("votos_tipo")})
 
 
-def _packed_winner(valid: DataFrame) -> tuple[Column, list[Column]] | None:
-    """A fixed-width decimal ordering equal to (recibido_en, votos_cantidad, seccionprovincial_id).
-
-    Each part, shifted by its minimum, takes a field of as many decimal digits
-    as its span needs; the fields are laid side by side in one decimal(38,0).
-    Its ``max`` is a hash aggregation (a struct ``max`` is a sort-based one).
-    Returns the packed column and decoders for its maximum, or None when the
-    spans need more than 38 digits or a time is missing.
-    """
-    t = F.unix_micros("recibido_en")
-    b = valid.agg(
-        F.min(t), F.max(t), F.min("votos_cantidad"), F.max("votos_cantidad"),
-        F.min("seccionprovincial_id"), F.max("seccionprovincial_id"),
-        F.count(F.lit(1)), F.count("recibido_en"),
-    ).first()
-    if b[6] == 0 or b[6] != b[7]:
-        return None
-    lows = [b[0], b[2], b[4]]
-    widths = [len(str(hi - lo)) for lo, hi in [(b[0], b[1]), (b[2], b[3]), (b[4], b[5])]]
-    if sum(widths) > 38:
-        return None
-    dec = "decimal(38,0)"
-    parts = [t, F.col("votos_cantidad"), F.col("seccionprovincial_id")]
-    packed = F.lit(0).cast(dec)
-    for part, lo, w in zip(parts, lows, widths):
-        shifted = part.cast(dec) - F.lit(Decimal(lo)).cast(dec)
-        packed = packed * F.lit(Decimal(10**w)).cast(dec) + shifted
-
-    def decoders(m: Column) -> list[Column]:
-        txt = F.lpad(m.cast("string"), sum(widths), "0")
-        out, pos = [], 1
-        for lo, w in zip(lows, widths):
-            out.append(F.substring(txt, pos, w).cast(dec) + F.lit(Decimal(lo)).cast(dec))
-            pos += w
-        return [F.timestamp_micros(out[0].cast("bigint")), out[1].cast("bigint"), out[2].cast("int")]
-
-    return packed, decoders
-
-
 def reduce_to_fact(staged: DataFrame, keep_received: bool = False) -> DataFrame:
-    """One row per fact key: the latest ``recibido_en`` wins, ties the larger count.
+    """One row per fact key: the latest ``recibido_en`` wins, ties the larger count, then the larger provincial section.
 
-    Rows whose keys or vote type cannot be read are left out.  The winner is
-    the maximum of (recibido_en, votos_cantidad, seccionprovincial_id), taken
-    as a packed decimal when the data's ranges allow, else as a struct.
+    Rows whose keys or vote type cannot be read are left out.
     """
-    valid = staged.where(F.col("key_ok") & F.col("type_ok"))
-    packing = _packed_winner(valid)
-    if packing is not None:
-        packed, decode = packing
-        agg = valid.groupBy(*FACT_KEY).agg(F.max(packed).alias("w"))
-        t, v, sp = decode(F.col("w"))
-        fact = agg.select(
-            *FACT_KEY, sp.alias("seccionprovincial_id"), v.alias("votos_cantidad"), t.alias("recibido_en")
-        )
-    else:
-        winner = F.max(F.struct("recibido_en", "votos_cantidad", "seccionprovincial_id")).alias("w")
-        fact = valid.groupBy(*FACT_KEY).agg(winner).select(
-            *FACT_KEY,
-            F.col("w.seccionprovincial_id").alias("seccionprovincial_id"),
-            F.col("w.votos_cantidad").alias("votos_cantidad"),
-            F.col("w.recibido_en").alias("recibido_en"),
-        )
-    cols = FACT_COLUMNS + (["recibido_en"] if keep_received else [])
-    return fact.select(*cols)
+    winner = F.max(F.struct("recibido_en", "votos_cantidad", "seccionprovincial_id")).alias("w")
+    fact = staged.where(F.col("key_ok") & F.col("type_ok")).groupBy(*FACT_KEY).agg(winner).select(*FACT_KEY, "w.*")
+    return fact.select(*FACT_COLUMNS, *(["recibido_en"] if keep_received else []))
 
 
 def roster_from_staged(staged: DataFrame) -> DataFrame:
@@ -257,6 +190,12 @@ class Results:
     def fact(self) -> DataFrame:
         return reduce_to_fact(self.staged)
 
+    def votes_of(self, election: Sequence) -> DataFrame:
+        """Fact rows of one election (year, type, count, roll), read from the results of its year alone."""
+        year, *kinds = election
+        one = (F.col("anio") == year) & (F.array(*ELECTION_COLS[1:]) == F.array(*[F.lit(k.upper()) for k in kinds]))
+        return reduce_to_fact(stage_results(self.raw.where(F.col("anio") == year), self.elections).where(one))
+
     @cached_property
     def roster(self) -> DataFrame:
         return roster_from_staged(self.staged)
