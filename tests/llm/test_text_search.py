@@ -58,6 +58,15 @@ def test_near_duplicates_group_edited_copies_only(documents):
     assert near_duplicates(documents([])).count() == 0
 
 
+def test_near_duplicates_are_found_in_a_crowd_that_shares_most_of_its_text(documents):
+    template = prose(4, 84)
+    rows = [(i, f"{template} {prose(1000 + i, 20)}") for i in range(300)]
+    for i in range(100, 300, 2):  # made-up copies: the next page with its last words changed
+        rows[i + 1] = (i + 1, " ".join(rows[i][1].split()[:-8]) + f" {prose(2000 + i, 8)}")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates(documents(rows)).collect()}
+    assert got == {i: i - i % 2 if i >= 100 else i for i in range(300)}
+
+
 def test_benchmark_items_are_found_with_small_edits(spark, documents):
     items = [(i, prose(100 + i, 30 + i)) for i in range(20)] + [(98, None), (99, "too short")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")

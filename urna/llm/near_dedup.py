@@ -136,22 +136,92 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_align, "a bigint, b bigint")
 
 
-def _to_heads(sketched: DataFrame, depth: int) -> DataFrame:
-    """Pairs (a, b) of each document b with the smallest id a among those that agree with it in ``depth`` sketches in a row."""
-    keys = [F.xxhash64(F.lit(k), *[F.get("sketches", F.lit((k + i) % SKETCHES)) for i in range(depth)]) for k in range(SKETCHES)]
-    keyed = sketched.where(F.size("sketches") > 0).select("doc_id", F.explode(F.array(*keys)).alias("key"))
+def _sets(sketched: DataFrame) -> DataFrame:
+    """key and doc_id: the documents that agree in a sketch have its key."""
+    keys = [F.xxhash64(F.lit(k), F.get("sketches", F.lit(k))) for k in range(SKETCHES)]
+    return sketched.where(F.size("sketches") > 0).select("doc_id", F.explode(F.array(*keys)).alias("key"))
+
+
+def _to_heads(keyed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each document b with the smallest id a in each of its sets."""
     heads = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
     return keyed.join(heads, "key").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
 
 
+def _crowds(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """doc_id, group and ``minor`` of the documents in sets of three or more that are not all in one group.
+
+    Of two documents of a set in different groups, one at least is outside the set's largest group: it is minor.
+    """
+    own = groups.select(F.col("id").alias("doc_id"), F.col("class_id").alias("group"))
+    grouped = keyed.join(own, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("key").agg(
+        F.max(F.struct("size", "group"))["group"].alias("largest"), F.sum("size").alias("members"), F.count("*").alias("groups")
+    )
+    mixed = mixed.where("members > 2 AND groups > 1").select("key", "largest")
+    return grouped.join(mixed, "key").groupBy("doc_id", "group").agg(F.max(F.col("group") != F.col("largest")).alias("minor"))
+
+
+def _labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(0, batch.num_rows, _AT_ONCE):
+            part = batch.slice(i, _AT_ONCE)
+            labels, first, _ = labelled_runs(part.column(1))
+            lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(labels.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column(0), lists], names=["doc_id", "labels"])
+
+
+def _rare_labels(crowds: DataFrame, texts: DataFrame) -> DataFrame:
+    """doc_id, n (its number of labels), label and ``left`` for the rare labels by which similar documents meet.
+
+    Each document's labels are put in one common order, rare ones first.  The
+    first label that two documents share then bounds how many they can share:
+    none of those before it.  What a whole crowd has in common comes last and
+    brings nobody together, so the pairs do not grow with the square of a crowd.
+    """
+    labels = texts.join(crowds.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    labels = stored(labels.mapInArrow(_labels, "doc_id bigint, labels array<bigint>"), "labels")
+    each = labels.select("doc_id", F.size("labels").alias("n"), F.explode("labels").alias("label"))
+    shared = each.groupBy("label").agg(F.count("*").alias("having")).where("having > 1")
+    ranked = each.join(shared, "label").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("having", "label"))).alias("ranked"))
+    placed = ranked.select("doc_id", "n", F.size("ranked").alias("_shared"), F.posexplode("ranked").alias("_at", "_label")).select(
+        "doc_id", "n", F.col("_label.label").alias("label"), (F.col("_shared") - F.col("_at")).alias("left")
+    )
+    # ``left`` labels at most are shared from here on; a similar document has at least SIMILARITY times as many labels.
+    return stored(placed.where(F.col("left") >= SIMILARITY * F.col("n") - 1), "rare-labels")
+
+
+def _across_groups(rare: DataFrame, crowds: DataFrame, one_a_group: bool) -> DataFrame:
+    """Pairs (a, b) of documents in different groups, with all that are similar among them.
+
+    With ``one_a_group``, a document meets only one of each other group that has its label.
+    """
+    placed = rare.join(crowds, "doc_id")
+    others = placed
+    if one_a_group:
+        others = placed.groupBy("label", "group").agg(F.min(F.struct("doc_id", "n", "left")).alias("_one")).select("label", "group", "_one.*")
+    # Of two similar documents, the shorter one shares a larger part.
+    short = F.col("left") >= 2 * SIMILARITY / (1 + SIMILARITY) * F.col("n") - 1
+
+    def meet(longer: DataFrame, shorter: DataFrame) -> DataFrame:
+        x, y = longer.alias("x"), shorter.alias("y")
+        possible = F.least("x.left", "y.left") >= SIMILARITY / (1 + SIMILARITY) * (F.col("x.n") + F.col("y.n")) - 0.001
+        met = x.join(y, (F.col("x.label") == F.col("y.label")) & (F.col("x.group") != F.col("y.group")) & (F.col("x.n") >= F.col("y.n")) & possible)
+        return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+
+    minor = placed.where("minor")
+    return meet(minor, others.where(short)).union(meet(others, minor.where(short))).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id and class_id, the smallest id of its group of near duplicates.
 
     Groups are the connected components of similar pairs.  Equal word sequences are
     one document to the search.  In each set of candidates all are aligned with
     the one that has the smallest id, so a group costs one alignment a member.
-    Candidates that are then still apart meet again in the smaller sets of those that agree in
-    three and in six sketches, where a set's first document is more often like the others.
+    Where a set then still has several groups, as with pages of one template, all its
+    documents that can be similar across groups by their rare runs are aligned too.
 
     Documents with one to four words match equal ones only.  A document without
     words (null, empty) or without an id is a group of its own.  Rows that
@@ -164,19 +234,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies = known.select("words", F.col("doc_id").alias("b")).join(first, "words").where("a <> b").select("a", "b")
     distinct = known.join(first.select(F.col("a").alias("doc_id"), "words"), ["doc_id", "words"], "left_semi")
 
-    pairs = stored(_to_heads(distinct, 1), "pairs")
+    keyed = _sets(distinct)
+    pairs = stored(_to_heads(keyed), "pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = stored(rows.join(involved.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
     links = stored(_verified(pairs, texts), "similar")
 
-    groups = components(links)
-    own = lambda side: groups.select(F.col("id").alias(side), F.col("class_id").alias(f"group_{side}"))
-    closer = _to_heads(distinct, 3).union(_to_heads(distinct, 6)).distinct().join(pairs, ["a", "b"], "left_anti")
-    apart = closer.join(own("a"), "a", "left").join(own("b"), "b", "left").where(
-        F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
-    )
-    more = stored(_verified(apart.select("a", "b"), texts), "similar")
-    final = components(links.union(more).union(copies)).withColumnRenamed("id", "_id")
+    rare = None
+    # Most groups that belong together join by one member each; the rest is then compared in full.
+    for one_a_group in (True, False):
+        crowds = stored(_crowds(keyed, components(links)), "crowds")
+        rare = rare or _rare_labels(crowds, texts)
+        across = stored(_across_groups(rare, crowds, one_a_group).join(pairs, ["a", "b"], "left_anti"), "pairs")
+        pairs, links = pairs.union(across), links.union(stored(_verified(across, texts), "similar"))
+    final = components(links.union(copies)).withColumnRenamed("id", "_id")
     return sketched.join(final, sketched["doc_id"] == final["_id"], "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
     )
