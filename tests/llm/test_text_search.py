@@ -105,3 +105,12 @@ def test_lines_go_by_their_share_of_the_site(spark):
     assert out.columns == docs.columns and len(got) == len(rows)
     assert got[3] == "own line 3" and got[130] == f"{menu}\nreport" and got[133] == menu
     assert got[131] is None and got[132] == ""
+
+
+def test_lines_that_only_near_copies_share_stay(spark):
+    article = [prose(300 + k, 30) for k in range(10)]
+    # Made-up copies: each has one line of its own.
+    rows = [(i, "\n".join([*article[:5], f"edit {i}", *article[5:]]), "a") for i in range(20)]
+    rows += [(100 + i, prose(400 + i, 40), "a") for i in range(40)]
+    out = drop_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert {r["doc_id"]: r["text"] for r in out.collect()} == {i: text for i, text, _ in rows}

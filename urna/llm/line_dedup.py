@@ -2,7 +2,8 @@
 
 A line's weight is the share of the site's pages that contain it.  Navigation,
 notices and other boilerplate have a high share on their own site, however
-rare they are elsewhere.
+rare they are elsewhere.  Near copies of a page count as one page: what only
+they share is their content.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urna.llm.store import table
+from urna.llm.near_dedup import near_duplicates
+from urna.llm.store import stored, table
 
 #: A line is boilerplate if more than this share of the site's pages has it,
 MAX_SHARE = 0.1
@@ -23,14 +25,17 @@ def _key(line: Column) -> Column:
 
 
 def boilerplate_lines(
-    docs: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES, site_col: str = "source", text_col: str = "text"
+    docs: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES, site_col: str = "source", text_col: str = "text", id_col: str = "doc_id"
 ) -> DataFrame:
     """Site and line keys of boilerplate; blank lines never are."""
     site = F.coalesce(F.col(site_col).cast("string"), F.lit(""))
     lines = F.filter(F.split(F.col(text_col).cast("string"), "\n"), lambda x: F.btrim(x) != "")
-    pages = docs.select(site.alias("site"), F.array_distinct(F.transform(lines, _key)).alias("keys"))
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    having = pages.select("site", F.explode("keys").alias("line")).groupBy("site", "line").agg(F.count("*").alias("having"))
+    groups = near_duplicates(docs, id_col, text_col).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("class_id").alias("group"))
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), site.alias("site"), F.array_distinct(F.transform(lines, _key)).alias("keys"))
+    page = F.coalesce("group", F.xxhash64("keys"))
+    pages = stored(rows.join(groups, "doc_id", "left").select("site", page.alias("page"), "keys"), "pages")
+    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
+    having = pages.select("site", "page", F.explode("keys").alias("line")).distinct().groupBy("site", "line").agg(F.count("*").alias("having"))
     return (
         having.where(F.col("having") >= min_pages)
         .join(totals, "site")
@@ -40,17 +45,16 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    docs: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES, site_col: str = "source", text_col: str = "text"
+    docs: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES, site_col: str = "source", text_col: str = "text", id_col: str = "doc_id"
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text; all rows and columns stay.
 
     A page on which every line is boilerplate keeps its text: such pages are
     copies of each other, which whole-document deduplication judges better.
-    Pages without a site form one site.  Null and empty texts stay as they are,
-    and repeated rows count as pages of their own.
+    Pages without a site form one site.  Null and empty texts stay as they are.
     """
     site = F.coalesce(F.col(site_col).cast("string"), F.lit(""))
-    lines = boilerplate_lines(docs, max_share, min_pages, site_col, text_col)
+    lines = boilerplate_lines(docs, max_share, min_pages, site_col, text_col, id_col)
     # At most mean lines a page / max_share for each site, whatever the number of pages.
     by_site = lines.groupBy(F.col("site").alias("_site")).agg(F.collect_set("line").alias("_drop"))
     joined = docs.join(by_site, site == by_site["_site"], "left")
