@@ -16,8 +16,8 @@ from urna.llm.store import stored, table
 
 #: A line is boilerplate if more than this share of the site's pages has it,
 MAX_SHARE = 0.1
-#: and at least so many pages; on a small site a line that two pages share says little.
-MIN_PAGES = 10
+#: and more than one page: a line on a single page is not repeated.
+MIN_PAGES = 2
 
 
 def _key(line: Column) -> Column:
