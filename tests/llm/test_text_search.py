@@ -120,3 +120,9 @@ def test_small_sites_lose_their_repeated_lines(spark):
     rows = [(i, f"{'all rights reserved' if i < 3 else 'no notice ' + str(i)}\n{prose(500 + i, 30)}", "a") for i in range(9)]
     out = drop_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
     assert {r["doc_id"]: r["text"] for r in out.collect()} == {i: text.split("\n")[1] if i < 3 else text for i, text, _ in rows}
+
+
+def test_a_line_on_a_twelfth_of_the_pages_is_boilerplate(spark):
+    rows = [(i, f"{'all rights reserved' if i % 12 == 0 else 'no notice ' + str(i)}\n{prose(600 + i, 30)}", "a") for i in range(240)]
+    out = drop_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert {r["doc_id"]: r["text"] for r in out.collect()} == {i: text.split("\n")[1] if i % 12 == 0 else text for i, text, _ in rows}

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from urna.llm.near_dedup import near_duplicates
 from urna.llm.store import stored, table
 
-#: A line is boilerplate if more than this share of the site's pages has it,
-MAX_SHARE = 0.1
+#: A line is boilerplate if more than this share of the site's pages has it.  Notices that a site puts on
+#: some of its pages reach a twelfth and more, ordinary repeats stay under a twentieth; this lies between,
+MAX_SHARE = 1 / 16
 #: and more than one page: a line on a single page is not repeated.
 MIN_PAGES = 2
 
@@ -68,5 +69,5 @@ def drop_boilerplate(
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the lines taken out that its source repeats on over a tenth of its pages."""
+    """Every document with the lines taken out that its source repeats on over a sixteenth of its pages."""
     return drop_boilerplate(table(spark, folder, "documents"))
