@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from urna.llm.decontamination import contaminated
 from urna.llm.exact_dedup import DigestIndex, duplicates, text_digests
 from urna.llm.line_dedup import drop_boilerplate
+from urna.llm import near_dedup
 from urna.llm.near_dedup import near_duplicates
 from urna.llm.store import new_folder
 from urna.llm.substring_dedup import remove_repeats
@@ -103,7 +104,7 @@ def test_lines_go_by_their_share_of_the_site(spark):
     out = drop_boilerplate(docs)
     got = {r["doc_id"]: r["text"] for r in out.collect()}
     assert out.columns == docs.columns and len(got) == len(rows)
-    assert got[3] == "own line 3" and got[130] == f"{menu}\nreport" and got[133] == menu
+    assert got[3] == "own line 3" and got[130] == f"{menu}\nreport" and got[133] == ""
     assert got[131] is None and got[132] == ""
 
 
@@ -126,3 +127,24 @@ def test_a_line_on_a_twelfth_of_the_pages_is_boilerplate(spark):
     rows = [(i, f"{'all rights reserved' if i % 12 == 0 else 'no notice ' + str(i)}\n{prose(600 + i, 30)}", "a") for i in range(240)]
     out = drop_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
     assert {r["doc_id"]: r["text"] for r in out.collect()} == {i: text.split("\n")[1] if i % 12 == 0 else text for i, text, _ in rows}
+
+
+def test_comparisons_in_a_crowd_grow_with_its_size_only(documents, monkeypatch):
+    aligned = []
+
+    def counted(pairs, texts, verified=near_dedup._verified):
+        aligned.append(pairs.count())
+        return verified(pairs, texts)
+
+    monkeypatch.setattr(near_dedup, "_verified", counted)
+    base, r = prose(9, 60).split(), random.Random(9)
+    for n in (400, 1600):
+        aligned.clear()
+        # Made-up copies: each has one word of its own, so that only copies changed close by are similar.
+        places = [r.randrange(60) for _ in range(n)]
+        rows = [(i, " ".join([*base[:at], f"new{i}", *base[at + 1 :]])) for i, at in enumerate(places)]
+        got = {x["doc_id"]: x["class_id"] for x in near_duplicates(documents(rows)).collect()}
+        assert sum(aligned) < 50 * n
+        runs = [{tuple(t.split()[k : k + 5]) for k in range(56)} for _, t in rows[:400]]
+        similar = [(i, j) for i in range(400) for j in range(i) if len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j])]
+        assert sum(got[i] == got[j] for i, j in similar) >= 0.9 * len(similar) > 0

@@ -19,6 +19,8 @@ from urna.llm.store import stored, table
 MAX_SHARE = 1 / 16
 #: and more than one page: a line on a single page is not repeated.
 MIN_PAGES = 2
+#: A site with more than one in so many of all pages is dealt to as many tasks.
+PARTS = 64
 
 
 def _key(line: Column) -> Column:
@@ -50,22 +52,32 @@ def drop_boilerplate(
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text; all rows and columns stay.
 
-    A page on which every line is boilerplate keeps its text: such pages are
-    copies of each other, which whole-document deduplication judges better.
-    Pages without a site form one site.  Null and empty texts stay as they are.
+    A page on which every line is boilerplate ends up empty.  Pages without a site form
+    one site.  Rows that share an id are one page to the shares, and each loses its own
+    lines.  Null and empty texts stay as they are, and an empty table stays empty.
     """
-    site = F.coalesce(F.col(site_col).cast("string"), F.lit(""))
     lines = boilerplate_lines(docs, max_share, min_pages, site_col, text_col, id_col)
     # At most mean lines a page / max_share for each site, whatever the number of pages.
-    by_site = lines.groupBy(F.col("site").alias("_site")).agg(F.collect_set("line").alias("_drop"))
-    joined = docs.join(by_site, site == by_site["_site"], "left")
-    drop = by_site["_drop"]
-    text = docs[text_col]
-    all_lines = F.split(text, "\n")
-    kept = F.filter(all_lines, lambda x: ~F.array_contains(drop, _key(x)))
-    left = F.array_join(kept, "\n")
-    cleaned = F.when(drop.isNull() | text.isNull() | (F.btrim(left) == ""), text).otherwise(left)
-    return joined.select(*[cleaned.alias(c) if c == text_col else docs[c] for c in docs.columns])
+    by_site = lines.groupBy("site").agg(F.collect_set("line").alias("drop"))
+
+    # Sites with many pages are dealt to several tasks, each with its own copy of the site's few lines.
+    pages = docs.select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
+        F.coalesce(docs[site_col].cast("string"), F.lit("")).alias("site"),
+        F.pmod(F.xxhash64(docs[id_col], docs[text_col]), F.lit(PARTS)).alias("part"),
+    )
+    sizes = stored(pages.groupBy("site").agg(F.count("*").alias("pages")), "site-sizes")
+    total = sizes.agg(F.sum("pages")).first()[0] or 0
+    large = F.broadcast(sizes.where(F.col("pages") > total / PARTS).select("site", F.lit(PARTS).alias("parts")))  # fewer than PARTS sites
+    copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("parts", F.lit(1)).cast("bigint") - 1))
+    by_site = by_site.join(large, "site", "left").select("site", "drop", copies.alias("part"))
+    dealt = pages.join(large, "site", "left").withColumn("part", F.when(F.col("parts").isNull(), 0).otherwise(F.col("part")))
+    joined = dealt.join(by_site, ["site", "part"], "left")
+
+    field = F.col("doc").getField
+    kept = F.filter(F.split(field(text_col), "\n"), lambda x: ~F.array_contains("drop", _key(x)))
+    cleaned = F.when(F.col("drop").isNull() | field(text_col).isNull(), field(text_col)).otherwise(F.array_join(kept, "\n"))
+    return joined.select(*[(cleaned if c == text_col else field(c)).alias(c) for c in docs.columns])
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,13 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8 a sketch agrees with probability 0.64, and one in ten with 0.99996.
 SKETCHES = 10
 _SEEDS = np.random.default_rng(88).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
+#: In a crowd of texts that share much, sketches of twelve labels tell those apart that are not similar.  One
+#: agrees with probability 0.07 at a similarity of 0.8, and one in forty with 0.94; at 0.6 it is one in 11.
+LONG_SKETCH = 12
+#: Texts with fewer runs than that have sketches of this many labels.
+SHORT_TEXT_SKETCH = 4
+_LONG_SEEDS = np.random.default_rng(89).integers(1, 1 << 63, 40, dtype=np.uint64) | np.uint64(1)
+_ROUNDS = 4
 _MOST = np.uint64(0xFFFFFFFFFFFFFFFF)
 _AT_ONCE = 500
 
@@ -148,70 +155,49 @@ def _to_heads(keyed: DataFrame) -> DataFrame:
     return keyed.join(heads, "key").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
 
 
-def _crowds(keyed: DataFrame, groups: DataFrame) -> DataFrame:
-    """doc_id, group and ``minor`` of the documents in sets of three or more that are not all in one group.
+def _crowded(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """doc_id of the documents in sets of three or more that are not all in one group."""
+    grouped = _grouped(keyed, groups)
+    mixed = grouped.groupBy("key").agg(F.count("*").alias("members"), F.min("group").alias("least"), F.max("group").alias("most"))
+    mixed = mixed.where("members > 2 AND least < most").select("key")
+    return grouped.join(mixed, "key", "left_semi").select("doc_id").distinct()
 
-    Of two documents of a set in different groups, one at least is outside the set's largest group: it is minor.
-    """
+
+def _grouped(keyed: DataFrame, groups: DataFrame) -> DataFrame:
     own = groups.select(F.col("id").alias("doc_id"), F.col("class_id").alias("group"))
-    grouped = keyed.join(own, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("size"))
-    mixed = sizes.groupBy("key").agg(
-        F.max(F.struct("size", "group"))["group"].alias("largest"), F.sum("size").alias("members"), F.count("*").alias("groups")
-    )
-    mixed = mixed.where("members > 2 AND groups > 1").select("key", "largest")
-    return grouped.join(mixed, "key").groupBy("doc_id", "group").agg(F.max(F.col("group") != F.col("largest")).alias("minor"))
+    return keyed.join(own, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+
 
+def long_sketches(labels: np.ndarray) -> np.ndarray:
+    """The keys of one text's long sketches: many smallest labels each, in the order of the text."""
+    keys = []
+    for size, fits in ((LONG_SKETCH, len(labels) >= LONG_SKETCH), (SHORT_TEXT_SKETCH, len(labels) < LONG_SKETCH / SIMILARITY)):
+        for k, seed in enumerate(_LONG_SEEDS if fits else ()):
+            order = mix(labels * seed)
+            first = np.arange(len(labels)) if len(labels) <= size else np.sort(np.argpartition(order, size)[:size])
+            keys.append(hash_runs(labels[first], len(first), size + k)[0])
+    return np.array(keys, np.uint64)
 
-def _labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _long_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(0, batch.num_rows, _AT_ONCE):
             part = batch.slice(i, _AT_ONCE)
             labels, first, _ = labelled_runs(part.column(1))
-            lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(labels.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column(0), lists], names=["doc_id", "labels"])
-
-
-def _rare_labels(crowds: DataFrame, texts: DataFrame) -> DataFrame:
-    """doc_id, n (its number of labels), label and ``left`` for the rare labels by which similar documents meet.
-
-    Each document's labels are put in one common order, rare ones first.  The
-    first label that two documents share then bounds how many they can share:
-    none of those before it.  What a whole crowd has in common comes last and
-    brings nobody together, so the pairs do not grow with the square of a crowd.
-    """
-    labels = texts.join(crowds.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text")
-    labels = stored(labels.mapInArrow(_labels, "doc_id bigint, labels array<bigint>"), "labels")
-    each = labels.select("doc_id", F.size("labels").alias("n"), F.explode("labels").alias("label"))
-    shared = each.groupBy("label").agg(F.count("*").alias("having")).where("having > 1")
-    ranked = each.join(shared, "label").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("having", "label"))).alias("ranked"))
-    placed = ranked.select("doc_id", "n", F.size("ranked").alias("_shared"), F.posexplode("ranked").alias("_at", "_label")).select(
-        "doc_id", "n", F.col("_label.label").alias("label"), (F.col("_shared") - F.col("_at")).alias("left")
-    )
-    # ``left`` labels at most are shared from here on; a similar document has at least SIMILARITY times as many labels.
-    return stored(placed.where(F.col("left") >= SIMILARITY * F.col("n") - 1), "rare-labels")
-
-
-def _across_groups(rare: DataFrame, crowds: DataFrame, one_a_group: bool) -> DataFrame:
-    """Pairs (a, b) of documents in different groups, with all that are similar among them.
-
-    With ``one_a_group``, a document meets only one of each other group that has its label.
-    """
-    placed = rare.join(crowds, "doc_id")
-    others = placed
-    if one_a_group:
-        others = placed.groupBy("label", "group").agg(F.min(F.struct("doc_id", "n", "left")).alias("_one")).select("label", "group", "_one.*")
-    # Of two similar documents, the shorter one shares a larger part.
-    short = F.col("left") >= 2 * SIMILARITY / (1 + SIMILARITY) * F.col("n") - 1
+            keys = [long_sketches(labels[first[k] : first[k + 1]]) for k in range(part.num_rows)]
+            offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column(0), lists], names=["doc_id", "keys"])
 
-    def meet(longer: DataFrame, shorter: DataFrame) -> DataFrame:
-        x, y = longer.alias("x"), shorter.alias("y")
-        possible = F.least("x.left", "y.left") >= SIMILARITY / (1 + SIMILARITY) * (F.col("x.n") + F.col("y.n")) - 0.001
-        met = x.join(y, (F.col("x.label") == F.col("y.label")) & (F.col("x.group") != F.col("y.group")) & (F.col("x.n") >= F.col("y.n")) & possible)
-        return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
 
-    minor = placed.where("minor")
-    return meet(minor, others.where(short)).union(meet(others, minor.where(short))).distinct()
+def _to_other_groups(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) that join groups: in each set, one member of the largest group with every member outside it."""
+    grouped = _grouped(keyed, groups)
+    # Another member in each set, so that a document meets many others.
+    sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("key", "doc_id"), "doc_id"))["doc_id"].alias("one"))
+    heads = sizes.groupBy("key").agg(F.max(F.struct("size", "group", "one")).alias("head"), F.count("*").alias("groups")).where("groups > 1")
+    met = grouped.join(heads.select("key", "head.group", "head.one").withColumnRenamed("group", "_group"), "key").where("group <> _group")
+    return met.select(F.least("doc_id", "one").alias("a"), F.greatest("doc_id", "one").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -220,8 +206,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Groups are the connected components of similar pairs.  Equal word sequences are
     one document to the search.  In each set of candidates all are aligned with
     the one that has the smallest id, so a group costs one alignment a member.
-    Where a set then still has several groups, as with pages of one template, all its
-    documents that can be similar across groups by their rare runs are aligned too.
+    Where a set then still has several groups, as with pages of one template, its documents
+    get forty longer sketches, which few but similar ones share.  In each set of these, the
+    documents outside the largest group are aligned with one of that group.  So a
+    document has at most fifty alignments or so, however large the crowd.
 
     Documents with one to four words match equal ones only.  A document without
     words (null, empty) or without an id is a group of its own.  Rows that
@@ -240,13 +228,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = stored(rows.join(involved.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
     links = stored(_verified(pairs, texts), "similar")
 
-    rare = None
-    # Most groups that belong together join by one member each; the rest is then compared in full.
-    for one_a_group in (True, False):
-        crowds = stored(_crowds(keyed, components(links)), "crowds")
-        rare = rare or _rare_labels(crowds, texts)
-        across = stored(_across_groups(rare, crowds, one_a_group).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    groups = components(links)
+    crowd = texts.join(_crowded(keyed, groups), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    crowd = stored(crowd.mapInArrow(_long_sketches, "doc_id bigint, keys array<bigint>"), "long-sketches")
+    for part in range(_ROUNDS):
+        # Groups that join in one round need no more comparisons in the next.
+        keys = crowd.select("doc_id", F.posexplode("keys").alias("_at", "key")).where(F.col("_at") % _ROUNDS == part).drop("_at")
+        across = stored(_to_other_groups(keys, groups).join(pairs, ["a", "b"], "left_anti"), "pairs")
         pairs, links = pairs.union(across), links.union(stored(_verified(across, texts), "similar"))
+        groups = components(links)
     final = components(links.union(copies)).withColumnRenamed("id", "_id")
     return sketched.join(final, sketched["doc_id"] == final["_id"], "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
