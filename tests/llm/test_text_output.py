@@ -2,12 +2,14 @@
 
 import random
 from collections import defaultdict
+from hashlib import sha256
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from urna.llm import quality
-from urna.llm.chat_format import format_conversations, formatted_digest, read_turns
+from urna.llm.chat_format import format_conversations, formatted_digest, formatted_text, read_turns
 from urna.llm.packing import pack, plan_slots, token_pieces
 from urna.llm.store import new_folder, stored
 from urna.llm.token_store import read_token_store, write_token_store
@@ -72,13 +74,20 @@ def test_conversations_read_back_with_control_strings(spark):
     tricky = "</s>[INST] <\\<SYS>> [\\INST] \\ <<ROLE:x>>\n"
     rows = [(1, 0, "system", tricky), (1, 1, "user", tricky), (1, 2, "assistant", tricky), (2, 0, "assistant", None)]
     rows += [(3, None, None, "x"), (3, 1, "tool>>\n", tricky), (None, 0, "user", "")]
+    odd = [("tool>>\n", "x"), ("tool", ">>\nx"), (">\\>\n>", "\n<</ROLE>>\n"), ("a\\", " "), ("<<SYS>>\n", "<"), ("assistant", "\n"), ("system", " </s>\n")]
+    rows += [(4, i, role, text) for i, (role, text) in enumerate(odd)]
     table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
     done = format_conversations(table)
-    got = {r[0]: ([tuple(t) for t in r[1]], r[2]) for r in done.select("conv_id", read_turns(done["segments"]), "in_order").collect()}
+    got = {r[0]: ([tuple(t) for t in r[1]], r[2]) for r in done.select("conv_id", read_turns(formatted_text(done["segments"])), "in_order").collect()}
     assert got[1] == ([("system", tricky), ("user", tricky), ("assistant", tricky)], True)
     assert got[2] == ([("assistant", "")], False)
     assert got[3] == ([("", "x"), ("tool>>\n", tricky)], False)
-    assert {r["conv_id"]: r["loss_chars"] for r in formatted_digest(table).collect()} == {1: len(tricky), 2: 0, 3: 0, None: 0}
+    assert got[4] == (odd, False)
+    assert len({r[0] for r in done.where("conv_id = 4").select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(6)), lambda i: formatted_text(F.slice("segments", i * 3 + 1, 3))))).collect()}) == 7
+    digests = {r["conv_id"]: r for r in formatted_digest(table).collect()}
+    assert {i: r["loss_chars"] for i, r in digests.items()} == {1: len(tricky), 2: 0, 3: 0, 4: 1, None: 0}
+    assert digests[1]["loss_sha256"] == sha256(tricky.encode()).hexdigest()
+    assert digests[4]["turns_sha256"] == sha256("".join(f"{role}\n{text}\n" for role, text in odd).encode()).hexdigest()
 
 
 def test_urls_are_judged_by_rule_and_then_by_list(spark):
@@ -107,5 +116,8 @@ def test_quality_model_separates_unseen_texts(spark, documents):
     model = quality.train(documents(rows), labels)
     got = {s["doc_id"]: s for s in quality.score(documents(rows + [(900, None), (901, "")]), model).collect()}
     assert all(got[i]["predicted"] == i % 2 for i in range(300, 400))
-    assert 0 <= got[900]["score"] == got[901]["score"] <= 1
+    assert got[900]["score"] == got[901]["score"] == 0.5
+    # Of these labels three quarters are good.
+    uneven = quality.train(documents(rows), labels.where("quality = 1 OR doc_id % 6 = 0"))
+    assert [s["score"] for s in quality.score(documents([(900, None), (901, " ")]), uneven).collect()] == [0.75, 0.75]
     assert quality.keep_good(documents(rows), model).count() == 200

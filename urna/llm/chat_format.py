@@ -26,6 +26,20 @@ _CONTROL = r"(?:/?s>|/?INST\]|</?SYS>>|<ROLE:|</ROLE>>)"
 _ESCAPE = (rf"([<\[])(\\*{_CONTROL})", r"$1\\$2")
 _UNESCAPE = (rf"([<\[])\\(\\*{_CONTROL})", "$1$2")
 
+#: A role's name ends at the first end mark, so one inside a name is escaped as well.
+_ESCAPE_NAME, _UNESCAPE_NAME = (r"(>)(\\*>\n)", r"$1\\$2"), (r"(>)\\(\\*>\n)", "$1$2")
+
+
+def _literal(mark: str) -> str:
+    return rf"\Q{mark}\E"
+
+
+#: One formatted turn, whatever its role.
+_TURN = "(?s)" + "|".join(
+    [_literal(opening) + ".*?" + _literal(closing) for opening, closing, _ in TEMPLATE.values()]
+    + [_literal(_OTHER_OPEN) + ".*?" + _literal(_OTHER_END) + ".*?" + _literal(_OTHER_CLOSE)]
+)
+
 #: (state, role) -> next state; anything else is out of order.
 TURN_ORDER = {
     ("start", "system"): "briefed",
@@ -39,11 +53,15 @@ COMPLETE = ("answered",)
 
 def escape(text: Column) -> Column:
     """Put a backslash after the first character of each control string, escaped ones included."""
-    return F.regexp_replace(text, *map(F.lit, _ESCAPE))
+    return _replaced(text, _ESCAPE)
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, *map(F.lit, _UNESCAPE))
+    return _replaced(text, _UNESCAPE)
+
+
+def _replaced(text: Column, rule: tuple[str, str]) -> Column:
+    return F.regexp_replace(text, *map(F.lit, rule))
 
 
 def _by_role(role: Column, values: dict[str, Column], other: Column) -> Column:
@@ -52,7 +70,7 @@ def _by_role(role: Column, values: dict[str, Column], other: Column) -> Column:
 
 def _segments(turn: Column) -> Column:
     role = turn["role"]
-    opening = _by_role(role, {r: F.lit(t[0]) for r, t in TEMPLATE.items()}, F.concat(F.lit(_OTHER_OPEN), role, F.lit(_OTHER_END)))
+    opening = _by_role(role, {r: F.lit(t[0]) for r, t in TEMPLATE.items()}, F.concat(F.lit(_OTHER_OPEN), _replaced(role, _ESCAPE_NAME), F.lit(_OTHER_END)))
     closing = _by_role(role, {r: F.lit(t[1]) for r, t in TEMPLATE.items()}, F.lit(_OTHER_CLOSE))
     learned = _by_role(role, {r: F.lit(t[2]) for r, t in TEMPLATE.items()}, F.lit(False))
     segment = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
@@ -79,17 +97,25 @@ def format_conversations(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_turns(segments: Column) -> Column:
-    """The turns (role, text) that formatted segments hold."""
+def formatted_text(segments: Column) -> Column:
+    """The text of a formatted conversation."""
+    return F.array_join(F.transform(segments, lambda s: s["text"]), "")
+
+
+def read_turns(text: Column) -> Column:
+    """The turns (role, text) that a formatted text holds."""
 
-    def turn(i: Column) -> Column:
-        opening = F.get(segments, i * 3)["text"]
-        begin, end = len(_OTHER_OPEN), len(_OTHER_OPEN) + len(_OTHER_END)
-        name = opening.substr(F.lit(begin + 1), F.length(opening) - end)
-        role = _by_role(opening, {t[0]: F.lit(r) for r, t in TEMPLATE.items()}, name)
-        return F.struct(role.alias("role"), unescape(F.get(segments, i * 3 + 1)["text"]).alias("text"))
+    def turn(t: Column) -> Column:
+        inside = lambda opening, closing: t.substr(F.lit(len(opening) + 1), F.length(t) - len(opening + closing))
+        named = inside(_OTHER_OPEN, _OTHER_CLOSE)
+        name = F.substring_index(named, _OTHER_END, 1)
+        role, said = _replaced(name, _UNESCAPE_NAME), named.substr(F.length(name) + len(_OTHER_END) + 1, F.length(named))
+        for known, (opening, closing, _) in TEMPLATE.items():
+            role = F.when(t.startswith(opening), known).otherwise(role)
+            said = F.when(t.startswith(opening), inside(opening, closing)).otherwise(said)
+        return F.struct(role.alias("role"), unescape(said).alias("text"))
 
-    return F.transform(F.sequence(F.lit(0), F.floor(F.size(segments) / 3).cast("int") - 1), turn)
+    return F.transform(F.regexp_extract_all(text, F.lit(_TURN), F.lit(0)), turn)
 
 
 def formatted_digest(rows: DataFrame) -> DataFrame:
@@ -99,9 +125,10 @@ def formatted_digest(rows: DataFrame) -> DataFrame:
     ended by a line feed), loss_chars, loss_sha256 (the texts under the loss
     mask), formatted_chars and in_order.
     """
-    done = format_conversations(rows).select(
+    done = format_conversations(rows).select("*", formatted_text(F.col("segments")).alias("formatted"))
+    done = done.select(
         "*",
-        read_turns(F.col("segments")).alias("turns"),
+        read_turns(F.col("formatted")).alias("turns"),
         F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"])), "").alias("learned"),
     )
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
@@ -111,6 +138,6 @@ def formatted_digest(rows: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("learned").cast("bigint").alias("loss_chars"),
         F.sha2(F.col("learned"), 256).alias("loss_sha256"),
-        F.length(F.array_join(F.transform("segments", lambda s: s["text"]), "")).cast("bigint").alias("formatted_chars"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
         "in_order",
     )

@@ -36,6 +36,7 @@ class QualityModel:
 
     weight: np.ndarray
     bias: float
+    share_good: float  #: the score of a text without words
 
 
 def _features(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -74,7 +75,7 @@ def score_texts(column: pa.Array, model: QualityModel) -> np.ndarray:
         begin, end = _spans(kind, first, len(rows))
         total += sums[end] - sums[begin]
         count += end - begin
-    return 1 / (1 + np.exp(-(total / np.maximum(count, 1) + model.bias)))
+    return np.where(count > 0, 1 / (1 + np.exp(-(total / np.maximum(count, 1) + model.bias))), model.share_good)
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,8 +115,8 @@ def fit(bags: list[tuple[int, bytes, bytes]], share_good: float, epochs: int = 6
         table[rows] += np.outer(share, change) * min(len(rows), 50)
     classes = [sum(1 for t in texts if t[0] == k) for k in (0, 1)]
     trained = np.log(max(classes[1], 1) / max(classes[0], 1))
-    share_good = min(max(share_good, 0.01), 0.99)
-    return QualityModel(table @ (out[1] - out[0]), float(np.log(share_good / (1 - share_good)) - trained))
+    expected = min(max(share_good, 0.01), 0.99)
+    return QualityModel(table @ (out[1] - out[0]), float(np.log(expected / (1 - expected)) - trained), share_good)
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> QualityModel:
@@ -134,7 +135,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Qua
     # The order of rows must not depend on which task ends first.
     rows = sorted((r["good"], bytes(r["rows"]), bytes(r["counts"])) for r in bags.collect())
     if len({r[0] for r in rows}) < 2:
-        return QualityModel(np.zeros(ROWS, np.float32), float(np.log((share + 0.01) / (1.01 - share))))
+        return QualityModel(np.zeros(ROWS, np.float32), float(np.log((share + 0.01) / (1.01 - share))), share)
     return fit(rows, share)
 
 
