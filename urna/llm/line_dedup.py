@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urna.llm.near_dedup import near_duplicates
-from urna.llm.store import stored, table
+from urna.llm.store import intermediate_tables, stored, table
 
 #: A line is boilerplate if more than this share of the site's pages has it.  Notices that a site puts on
 #: some of its pages reach a twelfth and more, ordinary repeats stay under a twentieth; this lies between,
@@ -31,20 +31,22 @@ def boilerplate_lines(
     docs: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES, site_col: str = "source", text_col: str = "text", id_col: str = "doc_id"
 ) -> DataFrame:
     """Site and line keys of boilerplate; blank lines never are."""
-    site = F.coalesce(F.col(site_col).cast("string"), F.lit(""))
-    lines = F.filter(F.split(F.col(text_col).cast("string"), "\n"), lambda x: F.btrim(x) != "")
-    groups = near_duplicates(docs, id_col, text_col).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("class_id").alias("group"))
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), site.alias("site"), F.array_distinct(F.transform(lines, _key)).alias("keys"))
-    page = F.coalesce("group", F.xxhash64("keys"))
-    pages = stored(rows.join(groups, "doc_id", "left").select("site", page.alias("page"), "keys"), "pages")
-    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
-    having = pages.select("site", "page", F.explode("keys").alias("line")).distinct().groupBy("site", "line").agg(F.count("*").alias("having"))
-    return (
-        having.where(F.col("having") >= min_pages)
-        .join(totals, "site")
-        .where(F.col("having") > max_share * F.col("pages"))
-        .select("site", "line")
-    )
+    with intermediate_tables(docs.sparkSession):
+        site = F.coalesce(F.col(site_col).cast("string"), F.lit(""))
+        lines = F.filter(F.split(F.col(text_col).cast("string"), "\n"), lambda x: F.btrim(x) != "")
+        groups = near_duplicates(docs, id_col, text_col).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("class_id").alias("group"))
+        rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), site.alias("site"), F.array_distinct(F.transform(lines, _key)).alias("keys"))
+        page = F.coalesce("group", F.xxhash64("keys"))
+        pages = stored(rows.join(groups, "doc_id", "left").select("site", page.alias("page"), "keys"), "pages")
+        totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
+        having = pages.select("site", "page", F.explode("keys").alias("line")).distinct().groupBy("site", "line").agg(F.count("*").alias("having"))
+        found = (
+            having.where(F.col("having") >= min_pages)
+            .join(totals, "site")
+            .where(F.col("having") > max_share * F.col("pages"))
+            .select("site", "line")
+        )
+        return stored(found, "boilerplate-lines", result=True)
 
 
 def drop_boilerplate(

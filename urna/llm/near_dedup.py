@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urna.llm.components import components
-from urna.llm.store import stored, table
+from urna.llm.store import intermediate_tables, stored, table
 from urna.llm.words import hash_runs, hash_words, mix
 
 RUN = 5
@@ -215,7 +215,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words (null, empty) or without an id is a group of its own.  Rows that
     share an id are one document.  Other columns are not read.
     """
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    with intermediate_tables(docs.sparkSession):
+        return stored(_groups(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))), "near-duplicates", result=True)
+
+
+def _groups(rows: DataFrame) -> DataFrame:
     sketched = stored(rows.mapInArrow(_sketch, "doc_id bigint, words binary, sketches array<bigint>"), "sketches")
     known = sketched.where("doc_id IS NOT NULL AND words IS NOT NULL")
     first = known.groupBy("words").agg(F.min("doc_id").alias("a"))
