@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from urna.functions.codes import NO_PARTY, normalize_party_id, strip
 from urna.functions.numbers import round_half_even, si_label
 from urna.operators.rollups import rollup_levels
-from urna.plans.results import CLEAN_RESULTS_CTE, Results, party_names, positive_only
+from urna.plans.results import CLEAN_RESULTS_CTE, Results, positive_only
 
 NO_POSITIVE = "NO POSITIVOS"
 UNLABELLED = "OTROS"
@@ -45,9 +45,7 @@ def classify_blocs(parties: DataFrame, labels: DataFrame) -> DataFrame:
 
 def bloc_classes(res: Results) -> DataFrame:
     """One row per (election, province, party id) seen: canonical name and bloc."""
-    seen = res.staged.where(F.col("distrito_id").isNotNull()).select(*PARTY_KEY).distinct()
-    named = seen.join(party_names(res.staged), PARTY_KEY, "left")
-    return classify_blocs(named, res.table("bloc_labels")).select(*PARTY_KEY, "agrupacion_nombre", "fuerza")
+    return classify_blocs(res.parties, res.table("bloc_labels")).select(*PARTY_KEY, "agrupacion_nombre", "fuerza")
 
 
 def circuit_party_votes(res: Results) -> DataFrame:

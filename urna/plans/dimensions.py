@@ -8,7 +8,7 @@ a name used on many polling tables does not outvote a spelling fix.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,6 @@ from urna.functions.names import normalize_name
 from urna.operators.aggregates import most_frequent
 from urna.operators.joins import join_null_safe
 from urna.plans.results import CLEAN_RESULTS_CTE, FACT_COLUMNS, FACT_KEY, TABLE_KEY, Results, party_names
-from urna.session import output_path
 from urna.sources.sinks import write_parquet
 
 # Map-tag prefix per election type.
@@ -112,50 +111,52 @@ def party_lists_dim(res: Results) -> DataFrame:
     return join_null_safe(named, list_names, keys, "left").select(*keys, "agrupacion_nombre", "lista_nombre")
 
 
-def _store(spark: SparkSession, df: DataFrame, out: str | None, name: str) -> DataFrame:
-    path = out or output_path(spark, "schema", name)
-    write_parquet(df, path)
-    return spark.read.parquet(path)
+def _store(res: Results, build: Callable[[Results], DataFrame], out: str | None, name: str) -> DataFrame:
+    """The table written to ``out``, or else stored once for the present files."""
+    if out is None:
+        return res.served(f"dimensions/{name}", lambda: build(res))
+    write_parquet(build(res), out)
+    return res.spark.read.parquet(out)
 
 
 def election_dimension(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Election table: dense ids and map tags; written and served from storage."""
-    return _store(spark, elections_dim(Results(spark, root)), out, "election")
+    return _store(Results(spark, root), elections_dim, out, "election")
 
 
 def province_dimension(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Province table with one canonical name per province id."""
-    return _store(spark, provinces_dim(Results(spark, root)), out, "province")
+    return _store(Results(spark, root), provinces_dim, out, "province")
 
 
 def section_dimension(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Section table with its provincial section and canonical name."""
-    return _store(spark, sections_dim(Results(spark, root)), out, "section")
+    return _store(Results(spark, root), sections_dim, out, "section")
 
 
 def provincial_section_dimension(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Provincial-section table, including provincial section 0."""
-    return _store(spark, provincial_sections_dim(Results(spark, root)), out, "provincial_section")
+    return _store(Results(spark, root), provincial_sections_dim, out, "provincial_section")
 
 
 def circuit_dimension(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Circuit table per election with its section and canonical name."""
-    return _store(spark, circuits_dim(Results(spark, root)), out, "circuit")
+    return _store(Results(spark, root), circuits_dim, out, "circuit")
 
 
 def table_roster(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Polling-table roster: electors and table type per election and table."""
-    return _store(spark, Results(spark, root).roster, out, "roster")
+    return _store(Results(spark, root), lambda res: res.roster, out, "roster")
 
 
 def office_dimension(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Office table with canonical name and ballot tag."""
-    return _store(spark, offices_dim(Results(spark, root)), out, "office")
+    return _store(Results(spark, root), offices_dim, out, "office")
 
 
 def party_list_dimension(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Party and list table per election and province."""
-    return _store(spark, party_lists_dim(Results(spark, root)), out, "party_list")
+    return _store(Results(spark, root), party_lists_dim, out, "party_list")
 
 
 # Written tables of the schema job and their keys.
@@ -179,8 +180,8 @@ def decompose_results(spark: SparkSession, root: str, out: str | None = None) ->
     columns identify rows.  Raises if a fact key refers to a missing
     election, province, section, circuit, table or office.
     """
-    base = out or output_path(spark, "schema")
     res = Results(spark, root)
+    base = out or f"{res.store}/schema"
     res.staged.persist()
     builders = {
         "election_dimension": lambda: elections_dim(res),

@@ -7,7 +7,6 @@ table grain.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +19,9 @@ from urna.operators.rollups import rollup_levels
 from urna.plans.blocs import main_contest_rows
 from urna.plans.results import CLEAN_RESULTS_CTE, TABLE_KEY, Results
 from urna.session import output_path
-from urna.sources.sinks import materialize_if_absent
+from urna.sources.csv import read_two_header_csv, write_two_header_csv
+from urna.sources.sinks import input_version, materialize_if_absent
+from urna.sources.tables import table_path
 
 CIRCUIT = ["eleccion_id", "distrito_id", "seccion_id", "circuito_id"]
 CONTEST_CIRCUIT = ["eleccion_id", "cargo_id", "distrito_id", "seccion_id", "circuito_id"]
@@ -148,20 +149,35 @@ def votes_aligned_to_roster(
     return grid.join(votes, [*TABLE_KEY, "cargo_id"], "left").select(*TABLE_KEY, "cargo_id", "votos")
 
 
-def _input_token(root: str) -> str:
-    return hashlib.sha1(root.encode()).hexdigest()[:12]
-
-
 def electorate_rollups_materialized(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Electorate and vote-type rollups, computed and stored only when absent, served from storage."""
-    base = store or output_path(spark, "rollups", _input_token(root))
+    """Electorate and vote-type rollups, computed and stored only when absent for the present files, served from storage."""
     res = Results(spark, root)
+    base = f"{store or output_path(spark, 'rollups')}/{input_version(spark, table_path(root, 'poll_results'))}"
     materialize_if_absent(spark, f"{base}/votes_by_type", lambda: vote_type_levels(res))
     return materialize_if_absent(spark, f"{base}/electorate_totals", lambda: electorate_levels(res)).select(
         "level", "eleccion_id", "distrito_id", "seccion_id", "circuito_id", "electores", "mesas"
     )
 
 
+#: The two header lines of exported rollups, column by column.
+ROLLUP_HEADERS = {
+    "section": [("eleccion_id", ""), ("distrito_id", ""), ("seccion_id", ""), ("mesa_electores", "sum"), ("mesa_electores", "size")],
+    "circuit": [("eleccion_id", ""), ("distrito_id", ""), ("seccion_id", ""), ("circuito_id", ""), ("mesa_electores", "sum"), ("mesa_electores", "size")],
+}
+ROLLUP_COLUMNS = "eleccion_id int, distrito_id int, seccion_id int, circuito_id string, mesa_electores_sum bigint, mesa_electores_size bigint"
+
+
+def electorate_rollup_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the stored section and circuit electorates as CSV with the two header lines of rollup files, and read them back."""
+    base = out or f"{Results(spark, root).store}/rollup_export"
+    rollups, levels = electorate_rollups_materialized(spark, root), []
+    for level, header in ROLLUP_HEADERS.items():
+        keys = [upper for upper, lower in header if not lower]
+        write_two_header_csv(rollups.where(F.col("level") == level).select(*keys, "electores", "mesas"), f"{base}/{level}", header)
+        levels.append(read_two_header_csv(spark, f"{base}/{level}", ROLLUP_COLUMNS).select(F.lit(level).alias("level"), "*"))
+    return levels[0].union(levels[1])
+
+
 def zero_vote_circuits(spark: SparkSession, root: str, min_electors: int = 1000) -> DataFrame:
     """Contests with zero positive votes in circuits whose electors over those contests exceed a bound."""
     t = turnout_rows(Results(spark, root)).where(F.col("positivos") == 0)

@@ -19,7 +19,7 @@ a large share of the rows never lands whole on one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,7 +35,9 @@ from urna.functions.codes import (
     strip,
 )
 from urna.operators.aggregates import most_frequent
-from urna.sources.tables import read_table
+from urna.session import output_path
+from urna.sources.sinks import input_version, materialize_if_absent
+from urna.sources.tables import read_table, table_path
 
 ELECTION_COLS = ["anio", "eleccion_tipo", "recuento_tipo", "padron_tipo"]
 PLACE_KEY = ["distrito_id", "seccion_id", "circuito_id"]
@@ -163,10 +165,12 @@ def roster_from_staged(staged: DataFrame) -> DataFrame:
 
 
 class Results:
-    """Lazily built, shared stages of one results delivery under ``root``.
+    """The shared stages of one results delivery under ``root``.
 
-    Multi-output jobs use one instance so the cleaning is planned once;
-    ``persist`` keeps the reduced fact for reuse across outputs.
+    Elections, vote fact, roster and party names are stored when they are first asked for
+    and then served from storage, so that analyses don't clean all raw rows again.  The
+    stored tables belong to the files that they were built from: a new delivery
+    gives new ones.  With ``raw``, rows that no folder holds, nothing is stored.
     """
 
     def __init__(self, spark: SparkSession, root: str, raw: DataFrame | None = None):
@@ -174,13 +178,24 @@ class Results:
         self.root = root
         self._raw = raw
 
+    @cached_property
+    def store(self) -> str:
+        """The folder of the tables stored for the present files."""
+        return output_path(self.spark, "results", input_version(self.spark, table_path(self.root, "poll_results")))
+
+    def served(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+        """What ``build`` gives, stored under ``name`` for the present files."""
+        if self._raw is not None:
+            return build()
+        return materialize_if_absent(self.spark, f"{self.store}/{name}", build, partition_by)
+
     @cached_property
     def raw(self) -> DataFrame:
         return self._raw if self._raw is not None else read_table(self.spark, self.root, "poll_results")
 
     @cached_property
     def elections(self) -> DataFrame:
-        return election_table(self.raw)
+        return self.served("elections", lambda: election_table(self.raw))
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -188,17 +203,23 @@ class Results:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return reduce_to_fact(self.staged)
+        """The vote fact, in one folder for each election."""
+        by_election = lambda: reduce_to_fact(self.staged).hint("rebalance", F.col("eleccion_id"))
+        return self.served("fact", by_election, ["eleccion_id"]).select(*FACT_COLUMNS)
 
     def votes_of(self, election: Sequence) -> DataFrame:
-        """Fact rows of one election (year, type, count, roll), read from the results of its year alone."""
-        year, *kinds = election
-        one = (F.col("anio") == year) & (F.array(*ELECTION_COLS[1:]) == F.array(*[F.lit(k.upper()) for k in kinds]))
-        return reduce_to_fact(stage_results(self.raw.where(F.col("anio") == year), self.elections).where(one))
+        """Fact rows of one election (year, type, count, roll); no other election is read."""
+        found = self.election_id(*election)
+        return self.fact.where(F.col("eleccion_id") == F.lit(-1 if found is None else found))
 
     @cached_property
     def roster(self) -> DataFrame:
-        return roster_from_staged(self.staged)
+        return self.served("roster", lambda: roster_from_staged(self.staged))
+
+    @cached_property
+    def parties(self) -> DataFrame:
+        """Every party id seen in an election and province, with its name if it has one."""
+        return self.served("parties", lambda: seen_parties(self.staged))
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -219,7 +240,7 @@ class Results:
 
 
 def vote_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned vote fact, one row per fact key (not stored)."""
+    """The cleaned vote fact, one row per fact key."""
     return Results(spark, root).fact
 
 
@@ -235,6 +256,11 @@ def party_names(staged: DataFrame) -> DataFrame:
     return most_frequent(rows, ["eleccion_id", "distrito_id", "agrupacion_id"], "agrupacion_nombre")
 
 
+def seen_parties(staged: DataFrame) -> DataFrame:
+    seen = staged.where(F.col("distrito_id").isNotNull()).select("eleccion_id", "distrito_id", "agrupacion_id").distinct()
+    return seen.join(party_names(staged), ["eleccion_id", "distrito_id", "agrupacion_id"], "left")
+
+
 # DuckDB restatement of the cleaning above over a ``poll_results`` view: elections,
 # staged rows, valid rows and the reduced fact, as common table expressions.
 CLEAN_RESULTS_CTE = r"""

@@ -7,17 +7,19 @@ copy only counts once Spark's ``_SUCCESS`` marker is present.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urna.session import run_token
+from urna.sources.csv import DIALECT
 
 
 def write_table_csv(df: DataFrame, path: str) -> str:
     """Overwrite ``path`` with ``df`` as CSV files with a header row."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**DIALECT, header=True).csv(path)
     return path
 
 
@@ -52,6 +54,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """A name for the files at ``path`` as they are now: it changes when one is added, removed or rewritten.
+
+    Only the file listing is read, as for any scan of the folder.
+    """
+    fs, root = _fs(spark, path)
+    files, found = fs.listFiles(root, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().toString()}\n{f.getLen()}\n{f.getModificationTime()}\n")
+    return hashlib.sha256("".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 def materialize_if_absent(
     spark: SparkSession,
     path: str,
@@ -63,10 +78,12 @@ def materialize_if_absent(
     The rollup is written to ``<path>.staging-<token>`` and renamed to
     ``path`` in one step, so an interrupted run leaves no partial copy at
     ``path``; a rename that loses a race to another run keeps the winner's copy.
+    Put the ``input_version`` of what the rollup is built from into ``path``, so that new data gives a new one.
     """
+    rollup = build()
     if not is_complete(spark, path):
         staging = f"{path.rstrip('/')}.staging-{run_token()}"
-        write_parquet(build(), staging, partition_by)
+        write_parquet(rollup, staging, partition_by)
         fs, dst = _fs(spark, path)
         _, src = _fs(spark, staging)
         if not fs.exists(dst):
@@ -74,4 +91,4 @@ def materialize_if_absent(
             if parent is not None and not fs.exists(parent):
                 fs.mkdirs(parent)
             fs.rename(src, dst)
-    return spark.read.parquet(path)
+    return spark.read.schema(rollup.schema).parquet(path)
