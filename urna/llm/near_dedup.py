@@ -36,7 +36,7 @@ LONG_SKETCH = 12
 #: Texts with fewer runs than that have sketches of this many labels.
 SHORT_TEXT_SKETCH = 4
 _LONG_SEEDS = np.random.default_rng(89).integers(1, 1 << 63, 40, dtype=np.uint64) | np.uint64(1)
-_ROUNDS = 4
+_ROUNDS = 2
 _MOST = np.uint64(0xFFFFFFFFFFFFFFFF)
 _AT_ONCE = 500
 
@@ -236,11 +236,11 @@ def _groups(rows: DataFrame) -> DataFrame:
     crowd = texts.join(_crowded(keyed, groups), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text")
     crowd = stored(crowd.mapInArrow(_long_sketches, "doc_id bigint, keys array<bigint>"), "long-sketches")
     for part in range(_ROUNDS):
-        # Groups that join in one round need no more comparisons in the next.
+        if part:  # groups that joined in one round need no more comparisons in the next
+            groups = components(links)
         keys = crowd.select("doc_id", F.posexplode("keys").alias("_at", "key")).where(F.col("_at") % _ROUNDS == part).drop("_at")
         across = stored(_to_other_groups(keys, groups).join(pairs, ["a", "b"], "left_anti"), "pairs")
         pairs, links = pairs.union(across), links.union(stored(_verified(across, texts), "similar"))
-        groups = components(links)
     final = components(links.union(copies)).withColumnRenamed("id", "_id")
     return sketched.join(final, sketched["doc_id"] == final["_id"], "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")

@@ -75,7 +75,7 @@ def score_texts(column: pa.Array, model: QualityModel) -> np.ndarray:
         begin, end = _spans(kind, first, len(rows))
         total += sums[end] - sums[begin]
         count += end - begin
-    return np.where(count > 0, 1 / (1 + np.exp(-(total / np.maximum(count, 1) + model.bias))), model.share_good)
+    return np.where(count > 0, (1 + np.tanh((total / np.maximum(count, 1) + model.bias) / 2)) / 2, model.share_good)
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
