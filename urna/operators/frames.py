@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urna.functions.numbers import round_half_even
 from urna.operators.joins import join_null_safe
 
 
@@ -117,8 +118,9 @@ def pareto_cut(df: DataFrame, by: Sequence[str], value: str, fraction: float = 0
     order = [F.col(value).desc(), *[F.col(c) for c in tiebreak]]
     running = F.sum(value).over(Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     totals = df.groupBy(*by).agg(F.sum(value).alias("_total"))
-    out = df.join(totals, list(by)).withColumn("running_share", F.try_divide(running.cast("double"), F.col("_total")))
-    return out.where(F.col("running_share") <= fraction).drop("_total")
+    out = df.withColumn("_running", running).join(totals, list(by))
+    kept = out.where(F.col("_running") <= F.lit(fraction) * F.col("_total"))
+    return kept.withColumn("running_share", F.try_divide(F.col("_running").cast("double"), F.col("_total"))).drop("_running", "_total")
 
 
 def vote_share(df: DataFrame, partition: Sequence[str], value: str, out: str = "share") -> DataFrame:
@@ -135,10 +137,9 @@ def vote_share(df: DataFrame, partition: Sequence[str], value: str, out: str = "
 
 
 def ratio_to_median(df: DataFrame, partition: Sequence[str], col: str, digits: int = 2, out: str = "ratio") -> DataFrame:
-    """``col`` over the median of ``col`` in its group, rounded to ``digits``; adds ``median``."""
-    med = df.groupBy(*partition).agg(F.median(col).alias("median"))
-    j = df.join(med, list(partition), "left")
-    return j.withColumn(out, F.round(F.try_divide(F.col(col).cast("double"), F.col("median")), digits))
+    """``col`` over the median of ``col`` in its group, rounded to ``digits`` with halves to even; adds ``median``."""
+    j = df.withColumn("median", F.median(col).over(Window.partitionBy(*partition)).cast("double"))
+    return j.withColumn(out, round_half_even(F.try_divide(F.col(col).cast("double"), F.col("median")), digits))
 
 
 def lump_rest(

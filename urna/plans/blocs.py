@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from urna.functions.codes import NO_PARTY, normalize_party_id, strip
 from urna.functions.numbers import round_half_even, si_label
+from urna.operators.frames import top_k_per_group, vote_share
 from urna.operators.rollups import rollup_levels
 from urna.plans.results import CLEAN_RESULTS_CTE, Results, positive_only
 
@@ -81,8 +82,7 @@ def bloc_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def province_bloc_shares(res: Results) -> DataFrame:
     prov = bloc_levels(res, ("province",)).drop("level", "seccion_id", "circuito_id")
-    total = F.sum("votos").over(Window.partitionBy("eleccion_id", "cargo_id", "distrito_id"))
-    return prov.withColumn("share", F.try_divide(F.col("votos").cast("double"), total))
+    return vote_share(prov, ["eleccion_id", "cargo_id", "distrito_id"], "votos")
 
 
 def bloc_vote_share(spark: SparkSession, root: str) -> DataFrame:
@@ -157,8 +157,7 @@ def bloc_label_review(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
         .groupBy("eleccion_id", "cargo_id", "distrito_id", "agrupacion_id")
         .agg(F.sum("votos_cantidad").alias("votos"))
     )
-    w = Window.partitionBy("eleccion_id", "cargo_id", "distrito_id").orderBy(F.desc("votos"), F.asc("agrupacion_id"))
-    top = votes.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = top_k_per_group(votes, ["eleccion_id", "cargo_id", "distrito_id"], "votos", k, ["agrupacion_id"])
     return top.join(bloc_classes(res), PARTY_KEY, "left").select(
         "eleccion_id", "cargo_id", "distrito_id", "agrupacion_id", "agrupacion_nombre", "fuerza", "votos", "rank"
     )
@@ -227,8 +226,7 @@ def top_parties_cumulative(spark: SparkSession, root: str, k: int = 3) -> DataFr
         .groupBy("eleccion_id", "cargo_id", "agrupacion_id")
         .agg(F.sum("votos_cantidad").alias("votos"))
     )
-    w = Window.partitionBy("eleccion_id", "cargo_id").orderBy(F.desc("votos"), F.asc("agrupacion_id"))
-    top = votes.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = top_k_per_group(votes, ["eleccion_id", "cargo_id"], "votos", k, ["agrupacion_id"])
     # The kept subset has k rows per contest, so one ordered window over it is small.
     order = Window.orderBy(F.desc("votos"), "eleccion_id", "cargo_id", "agrupacion_id")
     running = F.sum("votos").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urna.functions.codes import VOTE_TYPES
-from urna.functions.numbers import round_half_even
 from urna.operators.aggregates import describe_by_group, histogram
+from urna.operators.frames import patch_partition, pivot_sum, ratio_to_median
 from urna.operators.rollups import rollup_levels
 from urna.plans.blocs import main_contest_rows
 from urna.plans.results import CLEAN_RESULTS_CTE, TABLE_KEY, Results
@@ -67,12 +67,8 @@ def votes_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def type_pivot(res: Results) -> DataFrame:
-    return (
-        res.fact.groupBy(*CONTEST_CIRCUIT)
-        .pivot("votos_tipo", VOTE_TYPES)
-        .agg(F.sum("votos_cantidad"))
-        .select(*CONTEST_CIRCUIT, *[F.col(t).cast("bigint").alias(t) for t in VOTE_TYPES])
-    )
+    wide = pivot_sum(res.fact, CONTEST_CIRCUIT, "votos_tipo", "votos_cantidad", VOTE_TYPES)
+    return wide.select(*CONTEST_CIRCUIT, *[F.col(t).cast("bigint").alias(t) for t in VOTE_TYPES])
 
 
 def vote_type_pivot(spark: SparkSession, root: str) -> DataFrame:
@@ -103,12 +99,8 @@ def turnout(spark: SparkSession, root: str) -> DataFrame:
 def electorate_vs_median(spark: SparkSession, root: str) -> DataFrame:
     """Each circuit's electors over its median across elections, to 2 decimals."""
     elec = circuit_electorate(Results(spark, root).roster).select(*CIRCUIT, "electores")
-    med = F.median("electores").over(Window.partitionBy("distrito_id", "seccion_id", "circuito_id"))
-    return (
-        elec.withColumn("mediana", med.cast("double"))
-        .withColumn("ratio", round_half_even(F.try_divide(F.col("electores").cast("double"), F.col("mediana")), 2))
-        .select(*CIRCUIT, "electores", "mediana", "ratio")
-    )
+    compared = ratio_to_median(elec, ["distrito_id", "seccion_id", "circuito_id"], "electores")
+    return compared.select(*CIRCUIT, "electores", F.col("median").alias("mediana"), "ratio")
 
 
 def patched_roster(res: Results, target: Sequence = DEFAULT_PATCH_TARGET, source: Sequence = DEFAULT_PATCH_SOURCE):
@@ -117,11 +109,7 @@ def patched_roster(res: Results, target: Sequence = DEFAULT_PATCH_TARGET, source
     roster = res.roster.select(*TABLE_KEY, "mesa_electores")
     if t is None:
         return roster, t
-    keep = roster.where(F.col("eleccion_id") != t)
-    if s is None:
-        return keep, t
-    copy = roster.where(F.col("eleccion_id") == s).withColumn("eleccion_id", F.lit(t).cast("int"))
-    return keep.unionByName(copy), t
+    return patch_partition(roster, "eleccion_id", s, t), t
 
 
 def roster_patch(
