@@ -96,6 +96,18 @@ def test_exact_duplicates_keep_the_largest_id_and_reruns_add_nothing(spark, docu
     assert got[1]["text_sha256"] == hashlib.sha256(b"same text").hexdigest()
 
 
+def test_the_largest_id_stays_whatever_the_order_of_batches(spark, documents):
+    batches = [[(1, "a"), (2, "b"), (None, "c"), (None, "d")], [(3, "A"), (4, "c"), (5, "e")], [(2, "e"), (None, "a"), (0, "b")]]
+    expected = {"a": 3, "b": 2, "c": 4, "d": None, "e": 5}
+    for order in ([0, 1, 2], [2, 1, 0], [0, 1, 2, 0]):
+        path = new_folder(spark, "digests")
+        index = DigestIndex(spark, path, "digests_" + path.rsplit("-", 1)[1], buckets=2)
+        for i in order:
+            index.add(text_digests(documents(batches[i])))
+        got = {r["text_sha256"]: r["keep_id"] for r in index.rows().collect()}
+        assert got == {hashlib.sha256(t.encode()).hexdigest(): i for t, i in expected.items()}
+
+
 def test_lines_go_by_their_share_of_the_site(spark):
     menu = "home | about"
     rows = [(i, f"{menu}\nown line {i}", "a") for i in range(20)] + [(100 + i, f"own {i}", "b") for i in range(20)]

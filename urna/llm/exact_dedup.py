@@ -2,7 +2,9 @@
 
 The index is a table bucketed and sorted by digest.  A new batch is reduced to
 one row per digest and matched with the index by a sort-merge anti-join that
-reads the index in place; only the digests left over are appended.
+reads the index in place; only the digests left over are appended.  A known
+text that comes again with a larger id is appended once more, and readers take
+the largest id of each digest, so the order of batches does not matter.
 """
 
 from __future__ import annotations
@@ -39,15 +41,18 @@ class DigestIndex:
         )
 
     def rows(self) -> DataFrame:
-        return self.spark.table(self.name)
+        """text_sha256 and keep_id: each digest once, with the largest id that it came with."""
+        return self.spark.table(self.name).groupBy("text_sha256").agg(F.max("keep_id").alias("keep_id"))
 
     def add(self, digests: DataFrame) -> None:
-        """Append the digests that the index lacks; of equal ones in the batch the largest doc_id stays.
+        """Append the digests that the index lacks or has with smaller ids only; of equal ones in the batch the largest doc_id stays.
 
         A batch that was added before changes nothing, so a stopped run may be repeated.
         """
         new = digests.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"))
-        unseen = new.join(self.rows().hint("merge"), "text_sha256", "left_anti").select("keep_id", "text_sha256")
+        known = self.spark.table(self.name).select(F.col("text_sha256").alias("_known"), F.col("keep_id").alias("_id")).hint("merge")
+        settled = (F.col("text_sha256") == F.col("_known")) & (F.col("keep_id").isNull() | F.coalesce(F.col("_id") >= F.col("keep_id"), F.lit(False)))
+        unseen = new.join(known, settled, "left_anti").select("keep_id", "text_sha256")
         (
             unseen.repartition(self.buckets, "text_sha256")
             .write.mode("append")
@@ -74,7 +79,7 @@ def duplicates(digests: DataFrame, index: DigestIndex) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents with equal texts, and which one stays.
 
-    The documents arrive in two batches, larger ids first, so the second is
+    The documents arrive in two batches, smaller ids first, so the second is
     deduplicated against what the index holds from the first.
     """
     digests = stored(text_digests(table(spark, folder, "documents")), "digests")
@@ -82,6 +87,7 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     index = DigestIndex(spark, path, "digests_" + path.rsplit("-", 1)[1])
     low, high = digests.agg(F.min("doc_id"), F.max("doc_id")).first()
     middle = F.lit(None if low is None else (low + high) // 2).cast("bigint")
-    index.add(digests.where(F.col("doc_id") > middle))
-    index.add(digests.where((F.col("doc_id") > middle).isNull() | (F.col("doc_id") <= middle)))
+    later = F.coalesce(F.col("doc_id") > middle, F.lit(False))
+    index.add(digests.where(~later))
+    index.add(digests.where(later))
     return duplicates(digests, index)
