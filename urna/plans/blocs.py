@@ -372,3 +372,30 @@ SELECT eleccion_id, cargo_id,
        CAST(sum(votos_cantidad) AS BIGINT) AS votos
 FROM fact GROUP BY ALL HAVING sum(CASE WHEN votos_tipo = 'POSITIVO' THEN votos_cantidad ELSE 0 END) > 15900000
 """
+
+
+def name_words(names: DataFrame, name: str) -> DataFrame:
+    """``name``, each of its distinct words as ``word``, and how many it has; case and accents don't count."""
+    found = F.explode(F.regexp_extract_all(F.col(name), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    words = names.select(name, found.alias("word")).withColumn("word", F.collate("word", "UNICODE_CI_AI")).distinct()
+    return words.join(words.groupBy(name).agg(F.count(F.lit(1)).alias(f"{name}_words")), name)
+
+
+def bloc_label_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For each party name without a bloc, the bloc of the labelled name that shares most of its words."""
+    res = Results(spark, root)
+    labels = res.table("bloc_labels").where("agrupacion_nombre IS NOT NULL").where(strip("fuerza") != "")
+    labels = labels.select(F.col("agrupacion_nombre").alias("sugerido"), "fuerza", "votos_cantidad")
+    parties = res.parties.where((F.col("agrupacion_id") != NO_PARTY) & F.col("agrupacion_nombre").isNotNull())
+    parties = parties.join(labels, parties["agrupacion_nombre"] == labels["sugerido"], "left_anti")
+    by_party = positive_only(res.fact).groupBy(*PARTY_KEY).agg(F.sum("votos_cantidad").alias("votos"))
+    names = parties.join(by_party, PARTY_KEY, "left").groupBy("agrupacion_nombre").agg(F.coalesce(F.sum("votos"), F.lit(0)).alias("votos"))
+
+    shared = name_words(names, "agrupacion_nombre").join(name_words(labels.select("sugerido").distinct(), "sugerido"), "word")
+    shared = shared.groupBy("agrupacion_nombre", "sugerido", "agrupacion_nombre_words", "sugerido_words").agg(F.count(F.lit(1)).alias("both"))
+    likeness = F.col("both") / (F.col("agrupacion_nombre_words") + F.col("sugerido_words") - F.col("both"))
+    best = Window.partitionBy("agrupacion_nombre").orderBy(F.desc("parecido"), F.desc_nulls_last("votos_cantidad"), "sugerido", "fuerza")
+    ranked = shared.withColumn("parecido", likeness).join(labels, "sugerido").withColumn("_rank", F.row_number().over(best)).where("_rank = 1")
+    return names.join(ranked.select("agrupacion_nombre", "sugerido", "fuerza", "parecido"), "agrupacion_nombre", "left").select(
+        "agrupacion_nombre", "votos", "sugerido", "fuerza", F.coalesce("parecido", F.lit(0.0)).alias("parecido")
+    )

@@ -113,6 +113,27 @@ def population_ratio(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def census_sex_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Census share of men and of women per map department, beside each election's electors there."""
+    res = Results(spark, root)
+    departments = res.table("seccion_dpto").select("distrito_id", "seccion_id", "in1_dpto").distinct()
+    electors = section_electorate(res).join(departments, ["distrito_id", "seccion_id"])
+    electors = electors.groupBy("eleccion_id", "in1_dpto").agg(F.sum("electores").alias("electores"))
+    per_head = lambda c: F.try_divide(F.col(c).cast("double"), F.col("total").cast("double"))
+    return electors.join(census_departments(res), "in1_dpto").select(
+        "eleccion_id",
+        "in1_dpto",
+        "NOMDPTO",
+        "varon",
+        "mujer",
+        "total",
+        per_head("varon").alias("share_varon"),
+        per_head("mujer").alias("share_mujer"),
+        "electores",
+        per_head("electores").alias("electores_per_head"),
+    )
+
+
 def population_outliers(spark: SparkSession, root: str, band: float = 0.25, quantile: float = 0.7) -> DataFrame:
     """Departments whose mean electors per head is more than ``band`` from 1 and whose electorate is large."""
     res = Results(spark, root)
