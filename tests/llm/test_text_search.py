@@ -3,9 +3,11 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from urna.llm.decontamination import contaminated
+from urna.llm.decontamination import RADIUS, build_index, contaminated, find_items, near_items
 from urna.llm.exact_dedup import DigestIndex, duplicates, text_digests
 from urna.llm.line_dedup import drop_boilerplate
 from urna.llm import near_dedup
@@ -82,6 +84,34 @@ def test_benchmark_items_are_found_with_small_edits(spark, documents):
     assert contaminated(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def test_index_finds_every_fingerprint_within_the_radius():
+    index = build_index([(i, prose(i, 40)) for i in range(60)])
+    rng = np.random.default_rng(1)
+    windows = rng.integers(0, 1 << 63, 500, dtype=np.uint64)
+    for i in range(400):  # made-up windows: an item's fingerprint with 10 to 24 bits changed
+        bits = rng.choice(64, rng.integers(10, 25), replace=False).astype(np.uint64)
+        windows[i] = index.prints[40][i % 60] ^ np.bitwise_or.reduce(np.uint64(1) << bits)
+    distance = np.bitwise_count(windows[:, None] ^ index.prints[40])
+    assert near_items(windows, index, 40).tolist() == np.argwhere(distance <= RADIUS).tolist()
+    assert near_items(windows[:0], index, 40).tolist() == []
+
+
+def test_items_at_the_threshold_are_found():
+    r = random.Random(9)
+    lengths = [r.randrange(30, 61) for _ in range(1500)]
+    items = [(i, prose(5000 + i, n)) for i, n in enumerate(lengths)]
+    texts = []
+    for i, text in items:
+        words = text.split()
+        # One changed word near the start takes as many runs as similarity 0.8 allows.
+        runs = len(words) - 4
+        words[min(4, int(runs / 9) - 1)] = "changed"
+        texts.append(f"{prose(9000 + i, 20)} {' '.join(words)} {prose(20_000 + i, 20)}")
+    found = {(i, item) for i, item, *_ in find_items(pa.array(texts), build_index(items))}
+    assert {i for i, item in found if i != item} == set()
+    assert len(found) >= 0.995 * len(items)
+
+
 def test_exact_duplicates_keep_the_largest_id_and_reruns_add_nothing(spark, documents):
     rows = [(1, "Same Text"), (5, "same text"), (3, "SAME TEXT"), (4, "Ä"), (6, "ä"), (7, None), (8, ""), (9, "x" * 100_000)]
     path = new_folder(spark, "digests")

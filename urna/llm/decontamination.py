@@ -3,16 +3,16 @@
 Features are runs of five words.  Every document is read as windows as long as
 a benchmark item, and a window's SimHash is made from the features that the
 benchmark knows; windows without any cannot be similar to an item.  An index
-of the items' fingerprints in sixteen 4-bit blocks finds all that differ in at
-most fifteen bits, since one block at least must then be equal.  The weighted
-Jaccard similarity of the features decides.
+of the items' fingerprints in four 16-bit blocks finds all that differ in at
+most nineteen bits, since one block at least then differs in at most four.  The
+weighted Jaccard similarity of the features decides.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,14 @@ from urna.llm.words import PUNCTUATION, WHITE_SPACE, hash_runs, hash_words
 
 RUN = 5
 SIMILARITY = 0.8
-RADIUS = 15
-#: Items whose fingerprints one pass over the documents carries; more items take more passes.
-ITEMS_A_PASS = 20_000
+BLOCKS = 4
+BLOCK_RADIUS = 4
+RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
+#: Items that one pass over the documents looks for; more items take more passes.  A task's tables take about 20 KB an item.
+ITEMS_A_PASS = 5_000
+_AT_ONCE = 1 << 22
+_CHANGES = np.arange(1 << 16, dtype=np.uint16)
+_CHANGES = _CHANGES[np.bitwise_count(_CHANGES) <= BLOCK_RADIUS]
 _SEPARATORS = WHITE_SPACE + PUNCTUATION
 _FOUND = "doc_id bigint, item_id bigint, similarity double, start_word bigint, n_words int"
 
@@ -52,7 +57,26 @@ class ItemIndex:
 
     features: np.ndarray  # all features of all items, sorted
     by_length: dict[int, list[tuple[int, Counter]]]
-    blocks: dict[int, tuple[np.ndarray, list[list[np.ndarray]]]]  # fingerprints; items by block and its value
+    prints: dict[int, np.ndarray]  # fingerprints, in the order of ``by_length``
+    tables: dict[int, list[tuple[np.ndarray, np.ndarray]]] = field(default_factory=dict)
+
+    def near_values(self, length: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each block, the items that have a value within its radius: where each value's items begin, and the items.
+
+        Made when first asked for, so that only fingerprints travel to the tasks.
+        """
+        if length not in self.tables:
+            self.tables[length] = []
+            for b in range(BLOCKS):
+                reached = (_block(self.prints[length], b)[:, None] ^ _CHANGES).ravel()
+                begins = np.concatenate([[0], np.cumsum(np.bincount(reached, minlength=1 << 16))])
+                items = np.argsort(reached, kind="stable") // len(_CHANGES)
+                self.tables[length].append((begins.astype(np.int32), items.astype(np.uint16 if len(self.prints[length]) <= 1 << 16 else np.int32)))
+        return self.tables[length]
+
+
+def _block(prints: np.ndarray, b: int) -> np.ndarray:
+    return (prints >> np.uint64(16 * b)).astype(np.uint16)
 
 
 def build_index(items: list[tuple[int, str | None]]) -> ItemIndex:
@@ -68,23 +92,23 @@ def build_index(items: list[tuple[int, str | None]]) -> ItemIndex:
             by_length.setdefault(n, []).append((item_id, Counter(own.tolist())))
             prints.setdefault(n, []).append(_fingerprint(_bits(own).sum(axis=0, keepdims=True)))
             everything.append(own)
-    blocks = {}
-    for n, found in prints.items():
-        found = np.concatenate(found)
-        values = [(found >> np.uint64(4 * b)) & np.uint64(15) for b in range(RADIUS + 1)]
-        blocks[n] = found, [[np.flatnonzero(v == x) for x in range(16)] for v in values]
-    return ItemIndex(np.unique(np.concatenate(everything)), by_length, blocks)
+    return ItemIndex(np.unique(np.concatenate(everything)), by_length, {n: np.concatenate(found) for n, found in prints.items()})
 
 
-def _near(windows: np.ndarray, index: ItemIndex, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(window, item) for all fingerprints within the radius; a pair may come more than once."""
-    prints, blocks = index.blocks[length]
-    for b, by_value in enumerate(blocks):
-        values = (windows >> np.uint64(4 * b)) & np.uint64(15)
-        for x, items in enumerate(by_value):
-            own = np.flatnonzero(values == x) if len(items) else items
-            for item in items if len(own) else ():
-                yield own[np.bitwise_count(windows[own] ^ prints[item]) <= RADIUS], item
+def near_items(windows: np.ndarray, index: ItemIndex, length: int) -> np.ndarray:
+    """(window, item) of all fingerprints within the radius, each pair once and in order."""
+    prints, found = index.prints[length], [np.zeros((0, 2), np.int64)]
+    step = max(1, _AT_ONCE // len(prints))
+    for i in range(0, len(windows), step):
+        some = windows[i : i + step]
+        for b, (begins, items) in enumerate(index.near_values(length)):
+            value = _block(some, b).astype(np.int64)
+            count = begins[value + 1] - begins[value]
+            window = np.repeat(np.arange(len(some)), count)
+            item = items[np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count) + begins[value][window]].astype(np.int64)
+            near = np.bitwise_count(some[window] ^ prints[item]) <= RADIUS
+            found.append(np.stack([window[near] + i, item[near]], axis=1))
+    return np.unique(np.concatenate(found), axis=0)
 
 
 def find_items(column: pa.Array, index: ItemIndex) -> list[tuple[int, int, float, int, int]]:
@@ -109,19 +133,14 @@ def find_items(column: pa.Array, index: ItemIndex) -> list[tuple[int, int, float
         stop = np.minimum(at + length, words.first[text + 1]) - RUN
         end = np.searchsorted(at, stop, side="right")
         windows = _fingerprint(sums[end] - sums[: len(at)])
-        tried = set()
-        for own, item in _near(windows, index, length):
+        for w, item in near_items(windows, index, length).tolist():
             item_id, features = items[item]
-            for w in own.tolist():
-                if (w, item) in tried:
-                    continue
-                tried.add((w, item))
-                known = Counter(runs[at[w] : stop[w] + 1].tolist())
-                both = sum((known & features).values())
-                similarity = both / (sum(known.values()) + sum(features.values()) - both)
-                key = (int(text[w]), item_id)
-                if similarity >= SIMILARITY and similarity > best.get(key, (0,))[0]:
-                    best[key] = similarity, int(at[w] - words.first[text[w]]), int(stop[w] + RUN - at[w])
+            known = Counter(runs[at[w] : stop[w] + 1].tolist())
+            both = sum((known & features).values())
+            similarity = both / (sum(known.values()) + sum(features.values()) - both)
+            key = (int(text[w]), item_id)
+            if similarity >= SIMILARITY and similarity > best.get(key, (0,))[0]:
+                best[key] = similarity, int(at[w] - words.first[text[w]]), int(stop[w] + RUN - at[w])
     return [(i, item_id, *found) for (i, item_id), found in best.items()]
 
 
@@ -132,7 +151,7 @@ def contaminated(
 
     Letter case and ASCII punctuation do not count.  ``benchmark`` has item_id
     and text.  Null and empty texts contain nothing, and items of fewer than
-    five words are in nothing.  Repeated documents are reported as often as
+    five words are in nothing.  Of equally similar places the first counts.  Repeated documents are reported as often as
     they occur; other columns are not read.
     """
     spark = docs.sparkSession
