@@ -4,7 +4,7 @@ import contextlib
 import io
 import re
 
-from urna.plans.results import Results, reduce_to_fact
+from urna.plans.results import Results, reduce_to_fact, seen_parties
 
 from table_folder import data_dir
 
@@ -29,3 +29,8 @@ def test_cleaning_of_results_is_short_enough_to_be_compiled(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
     assert sizes and max(sizes) < LONGEST_COMPILED
+
+
+def test_parties_are_named_in_one_scan_of_the_results(spark):
+    plan = _explained(seen_parties(Results(spark, data_dir("sf0.001")).staged))
+    assert len(re.findall(r"FileScan parquet .*poll_results\.parquet", plan)) == 1
