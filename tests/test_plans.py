@@ -4,6 +4,7 @@ import contextlib
 import io
 import re
 
+from urna.plans import ingest
 from urna.plans.results import Results, reduce_to_fact, seen_parties
 
 from table_folder import data_dir
@@ -34,3 +35,10 @@ def test_cleaning_of_results_is_short_enough_to_be_compiled(spark):
 def test_parties_are_named_in_one_scan_of_the_results(spark):
     plan = _explained(seen_parties(Results(spark, data_dir("sf0.001")).staged))
     assert len(re.findall(r"FileScan parquet .*poll_results\.parquet", plan)) == 1
+
+
+def test_stored_loads_are_read_without_shuffling_their_rows(spark, tmp_path):
+    store = str(tmp_path / "store")
+    ingest.load_increment(spark, Results(spark, data_dir("sf0.001")).raw, store)
+    plan = _explained(ingest.stored_raw(spark, store, "next"))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
