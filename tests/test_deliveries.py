@@ -1,6 +1,7 @@
 """Delivered CSV files, two-line headers, and stored results that follow their input."""
 
 import csv
+import gzip
 
 from pyspark.sql import functions as F
 
@@ -36,6 +37,13 @@ def test_files_with_windows_line_ends_and_without_file_names(spark, tmp_path):
     assert sorted(map(tuple, got), key=repr) == [("1", "x", "a.CSV"), ("2", "y", "a.CSV"), (None, "z", "b.csv")]
 
 
+def test_gzipped_files_are_part_of_a_delivery(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"a,b\n1,x\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'b,a\n"two\nlines",2\n'))
+    got = read_results_csv(spark, str(tmp_path)).select("a", "b", "archivo").collect()
+    assert sorted(map(tuple, got)) == [("1", "x", "a.csv"), ("2", "two\nlines", "b.csv")]
+
+
 def test_written_tables_read_back_with_quotes(spark, tmp_path):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(ODD_TEXTS) if t and "\n" not in t], "i int, t string")
     path = write_table_csv(df, str(tmp_path / "t"))

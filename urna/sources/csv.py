@@ -31,7 +31,7 @@ def _headers(spark: SparkSession, paths: str | list[str], encoding: str) -> dict
         spark.read.option("lineSep", "\n")
         .option("encoding", encoding)
         .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.[cC][sS][vV]")
+        .option("pathGlobFilter", "*.[cC][sS][vV]{,.gz}")
         .text(paths)
         .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
         .where("start = 0")
@@ -45,10 +45,10 @@ def _headers(spark: SparkSession, paths: str | list[str], encoding: str) -> dict
 
 
 def read_results_csv(spark: SparkSession, paths: str | list[str], sep: str = ",", encoding: str = "UTF-8", multiline: bool = True) -> DataFrame:
-    """All CSV files under ``paths`` as text columns with lower-cased names, aligned by name.
+    """All CSV files under ``paths``, gzipped ones too, as text columns with lower-cased names, aligned by name.
 
-    Columns that a file lacks are null.  ``archivo`` is the file's name where the files
-    have no such column.  With ``multiline``, text may hold line breaks and a file is
+    Columns that a file lacks are null.  ``archivo`` is the file's name, without ``.gz``, where
+    the files have no such column.  With ``multiline``, text may hold line breaks and a file is
     read by one task; without it, large files are split.
     """
     frames = []
@@ -60,7 +60,7 @@ def read_results_csv(spark: SparkSession, paths: str | list[str], sep: str = ","
         reader = reader.options(header=True, sep=sep, encoding=encoding, multiLine=multiline, lineSep="\r\n" if header.endswith("\r") else "\n")
         df = reader.csv(files)
         if "archivo" not in names:
-            df = df.withColumn("archivo", F.col("_metadata.file_name"))
+            df = df.withColumn("archivo", F.regexp_replace("_metadata.file_name", r"\.gz$", ""))
         frames.append(df)
     if not frames:
         raise FileNotFoundError(f"no CSV files under {paths}")
