@@ -32,6 +32,13 @@ def test_cleaning_of_results_is_short_enough_to_be_compiled(spark):
     assert sizes and max(sizes) < LONGEST_COMPILED
 
 
+def test_fact_rows_are_sorted_by_table_first_and_trimmed_once(spark):
+    plan = _explained(reduce_to_fact(Results(spark, data_dir("sf0.001")).staged))
+    sorts = re.findall(r"Sort \[(\w+)#", plan)
+    assert sorts and set(sorts) == {"mesa_id"}
+    assert len(re.findall(r"trim\(circuito_id#", plan)) == 1
+
+
 def test_parties_are_named_in_one_scan_of_the_results(spark):
     plan = _explained(seen_parties(Results(spark, data_dir("sf0.001")).staged))
     assert len(re.findall(r"FileScan parquet .*poll_results\.parquet", plan)) == 1
