@@ -6,6 +6,7 @@ import re
 
 from urna.plans import ingest
 from urna.plans.results import Results, reduce_to_fact, seen_parties
+from urna.streaming import totals
 
 from table_folder import data_dir
 
@@ -39,6 +40,13 @@ def test_fact_rows_are_sorted_by_table_first_and_trimmed_once(spark):
     assert len(re.findall(r"trim\(circuito_id#", plan)) == 1
 
 
+def test_a_batch_of_the_stream_is_read_once(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(totals, "write_parquet", lambda df, path: plans.append(_explained(df)))
+    totals.store_batch(Results(spark, data_dir("sf0.001")).raw, 0, str(tmp_path))
+    assert len(re.findall(r"FileScan parquet", plans[0])) == 1
+
+
 def test_parties_are_named_in_one_scan_of_the_results(spark):
     plan = _explained(seen_parties(Results(spark, data_dir("sf0.001")).staged))
     assert len(re.findall(r"FileScan parquet .*poll_results\.parquet", plan)) == 1
