@@ -62,5 +62,6 @@ def partial_count_projection(
     The election's own roster is as incomplete as its count, so its tables are those of ``source``.
     """
     res = Results(spark, root)
-    roster, election = patched_roster(res, target, source)
+    held = [e for e in (res.election_id(*target), res.election_id(*source)) if e is not None]
+    roster, election = patched_roster(res.of(held), target, source)
     return projected_rows(res.votes_of(target), roster.where(F.col("eleccion_id") == F.lit(-1 if election is None else election)))
