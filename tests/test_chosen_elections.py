@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from urna.plans import income, projection, splits
+from urna.plans import counts, income, projection, splits
 from urna.plans.results import Results
 from urna.sources.sinks import path_exists
 
@@ -48,6 +48,7 @@ def test_votes_of_one_election(spark, root):
         splits.main_results,
         income.split_ticket_report,
         projection.partial_count_projection,
+        counts.recount_differences,
     ],
     ids=lambda job: job.__name__,
 )
