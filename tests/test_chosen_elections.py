@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from urna.plans import counts, income, projection, splits
+from urna.plans import counts, income, maps, projection, splits
 from urna.plans.results import Results
 from urna.sources.sinks import path_exists
 
@@ -49,6 +49,8 @@ def test_votes_of_one_election(spark, root):
         income.split_ticket_report,
         projection.partial_count_projection,
         counts.recount_differences,
+        maps.compare_selections,
+        maps.map_layer_provinces,
     ],
     ids=lambda job: job.__name__,
 )
