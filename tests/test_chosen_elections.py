@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from urna.plans import counts, income, maps, projection, splits
-from urna.plans.results import Results
+from urna.plans.results import PLACE_KEY, Results
 from urna.sources.sinks import path_exists
 
 from table_folder import data_dir
@@ -39,6 +39,11 @@ def test_votes_of_one_election(spark, root):
     assert votes and votes == _rows(res.fact.where(res.fact["eleccion_id"] == res.election_id(*election)))
 
 
+def test_circuits_are_those_of_the_fact(spark, root):
+    circuits = _same_without_the_whole_fact(spark, root, lambda spark, root: Results(spark, root).circuits)
+    assert circuits == _rows(Results(spark, root).fact.select("eleccion_id", *PLACE_KEY).distinct())
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -51,6 +56,7 @@ def test_votes_of_one_election(spark, root):
         counts.recount_differences,
         maps.compare_selections,
         maps.map_layer_provinces,
+        maps.tile_plan,
     ],
     ids=lambda job: job.__name__,
 )
