@@ -62,3 +62,11 @@ def test_circuits_are_those_of_the_fact(spark, root):
 )
 def test_jobs_on_some_elections(spark, root, job):
     _same_without_the_whole_fact(spark, root, job)
+
+
+@pytest.mark.parametrize("job", [maps.bloc_map_export], ids=lambda job: job.__name__)
+def test_jobs_on_all_layers_store_the_votes_once(spark, root, job):
+    assert job(spark, root).count() > 0
+    stored = {folder.name for folder in Path(Results(spark, root).store).iterdir()}
+    assert {"fact", "parties"} <= stored
+    assert not [name for name in stored if "-of-" in name]
