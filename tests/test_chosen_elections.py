@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from urna.plans import counts, income, maps, projection, splits
+from urna.plans import counts, income, maps, overlays, projection, splits
 from urna.plans.results import PLACE_KEY, Results
 from urna.sources.sinks import path_exists
 
@@ -64,7 +64,7 @@ def test_jobs_on_some_elections(spark, root, job):
     _same_without_the_whole_fact(spark, root, job)
 
 
-@pytest.mark.parametrize("job", [maps.bloc_map_export], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [maps.bloc_map_export, overlays.map_tile_export], ids=lambda job: job.__name__)
 def test_jobs_on_all_layers_store_the_votes_once(spark, root, job):
     assert job(spark, root).count() > 0
     stored = {folder.name for folder in Path(Results(spark, root).store).iterdir()}

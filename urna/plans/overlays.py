@@ -59,10 +59,11 @@ def map_tile_export(spark: SparkSession, root: str, zooms: Sequence[int] = ZOOMS
     res = Results(spark, root)
     areas = res.table("area_shapes")
     circuits = res.table("circuit_shapes").withColumn("in1", F.concat("in1_prov", circuit_code("circuito")))
+    layers = maps.share_layers(res)
     levels = [
-        ("provincia", maps.province_layer(res), areas.where("nivel = 'provincia'")),
-        ("departamento", maps.department_layer(res), areas.where("nivel = 'departamento'")),
-        ("circuito", maps.circuit_layer(res), circuits),
+        ("provincia", layers["provincia"], areas.where("nivel = 'provincia'")),
+        ("departamento", layers["departamento"], areas.where("nivel = 'departamento'")),
+        ("circuito", layers["circuito"], circuits),
     ]
     share = F.struct("eleccion_tag", "cargo_tag", "fuerza", "votos", "share")
     shares = reduce(
